@@ -2,10 +2,16 @@
 
 ``row_number().over(Window.orderBy(...))`` sorts the whole table in a single
 partition, and ``Window.partitionBy(key)`` puts a hot key's rows into one
-task. :func:`number_rows` instead range-partitions on ``keys + order`` (so a
-hot key's rows spread over several partitions), sorts within partitions, and
-numbers rows with ``monotonically_increasing_id``; a small summary of row
-counts per partition and key gives each partition's offset.
+task. :func:`number_rows` instead cuts the order into bins by value:
+
+1. approximate quantiles of a numeric ``bin_by`` value (non-decreasing along
+   the order) give bin boundaries, computed once and fixed in the plan;
+2. rows are numbered within ``(key, bin)`` by an ordinary window, which is
+   balanced because a hot key is spread over many bins;
+3. row counts per ``(key, bin)`` - a small table - give each bin's offset.
+
+Bins are defined by values, not by partition ids, so recomputing any part of
+the plan gives the same numbers.
 """
 
 from __future__ import annotations
@@ -15,6 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DEFAULT_BINS = 64
+
+
+def _boundaries(df: DataFrame, bin_by: Column, bins: int) -> list[float]:
+    probs = [i / bins for i in range(1, bins)]
+    qs = df.select(bin_by.cast("double").alias("__b")).approxQuantile("__b", probs, 1.0 / (4 * bins))
+    return sorted(set(q for q in qs if q is not None))
 
 
 def number_rows(
@@ -22,29 +35,30 @@ def number_rows(
     order: Sequence[Column],
     out: str,
     keys: Sequence[str] = (),
-    partitions: int | None = None,
+    bin_by: Column | None = None,
+    bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Add ``out`` = 1-based row number within ``keys`` by ``order``.
 
-    ``order`` must make the order total within a key (end it with a unique
-    column), so that the numbering is deterministic.
+    ``order`` must be total within a key (end it with a unique column).
+    ``bin_by`` is a numeric expression that never decreases along ``order``
+    (e.g. ``-unix_micros(created_at)`` for newest first); without it the rows
+    are numbered by one window per key, which suits small inputs.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    s = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__pid", F.shiftright("__mid", 33))
-    )
-    summary = s.groupBy("__pid", *keys).agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        "__pid", *keys, "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
-    )
-    joined = s.join(summary, on=["__pid", *keys], how="inner")
-    return joined.withColumn(out, (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("bigint")).drop(
-        "__mid", "__pid", "__first", "__offset"
+    cols = df.columns
+    if bin_by is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    bounds = _boundaries(df, bin_by, bins)
+    v = bin_by.cast("double")
+    b = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda x: x <= v)) if bounds else F.lit(0)
+    tagged = df.withColumn("__bin", b)
+    within = Window.partitionBy(*keys, "__bin").orderBy(*order)
+    tagged = tagged.withColumn("__in", F.row_number().over(within))
+    counts = tagged.groupBy(*keys, "__bin").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "__bin", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    return tagged.join(offsets, [*keys, "__bin"]).select(
+        *cols, (F.col("__off") + F.col("__in")).cast("bigint").alias(out)
     )

@@ -23,7 +23,9 @@ def customer_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
     mine = messages.join(customers, "customer_id", "left_semi")
     j = mine.join(_owner_names(users), mine["replied_by_owner_id"] == F.col("__oid"), "left").drop("__oid")
     out = j.select(*MESSAGE_COLUMNS[:-1], "owner_name")
-    return number_rows(out, [F.col("created_at").desc(), F.col("message_id").asc()], "rank", keys=["customer_id"])
+    return number_rows(
+        out, [F.col("created_at").desc(), F.col("message_id").asc()], "rank", keys=["customer_id"], bin_by=-F.unix_micros("created_at")
+    )
 
 
 def owner_inbox(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -35,8 +37,9 @@ def owner_inbox(messages: DataFrame, users: DataFrame) -> DataFrame:
     out = j.select(
         "message_id", "customer_id", "customer_name", "question", "reply", "status", "created_at", "owner_name",
     )
-    order = [(F.col("status") != "pending").asc(), F.col("created_at").desc(), F.col("message_id").asc()]
-    return number_rows(out, order, "rank")
+    answered = (F.col("status") != "pending").cast("bigint")
+    order = [answered.asc(), F.col("created_at").desc(), F.col("message_id").asc()]
+    return number_rows(out, order, "rank", bin_by=answered * F.lit(1 << 62) - F.unix_micros("created_at"))
 
 
 def new_message_id(seq: Column) -> Column:

@@ -53,7 +53,7 @@ def order_history(
         F.coalesce("items", F.array().cast(ITEM_TYPE)).alias("items"),
         "created_at",
     )
-    return number_rows(out, [F.col("created_at").desc(), F.col("order_id").asc()], "rank").drop("created_at")
+    return number_rows(out, [F.col("created_at").desc(), F.col("order_id").asc()], "rank", bin_by=-F.unix_micros("created_at")).drop("created_at")
 
 
 def order_documents(history: DataFrame) -> DataFrame:
@@ -75,7 +75,9 @@ def customer_order_pages(
     """
     customers = users.filter(F.col("role") == "customer").select("user_id")
     mine = orders_with_totals(shop_orders.join(customers, "user_id", "left_semi"), order_items)
-    numbered = number_rows(mine, [F.col("created_at").desc(), F.col("order_id").asc()], "row_number", keys=["user_id"])
+    numbered = number_rows(
+        mine, [F.col("created_at").desc(), F.col("order_id").asc()], "row_number", keys=["user_id"], bin_by=-F.unix_micros("created_at")
+    )
     counts = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n"))
     return numbered.join(counts, "user_id").select(
         "user_id", "order_id", "total_amount", "row_number",
