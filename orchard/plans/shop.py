@@ -405,3 +405,40 @@ def build_assistant_context(spark: SparkSession, base: str) -> DataFrame:
     out = output_folder(spark, "build_assistant_context")
     write_json_lines(assistant.catalogue_block(t.products), "catalogue_json", f"{out}/catalogue")
     return assistant.build_assistant_context(t.assistant_calls, t.session_events, t.chat_turns, t.products)
+
+
+# --- streams -------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    out = output_folder(spark, job)
+    return f"{out}/result", f"{out}/_checkpoint"
+
+
+def daily_sales_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the daily sales stream over the order log until it is caught up; return the running totals."""
+    from orchard.streaming import live
+
+    t = _t(spark, base)
+    out, ckpt = _stream_folders(spark, "daily_sales_stream")
+    live.start_daily_sales(live.read_log_stream(spark, base, "shop_orders"), t.order_items, out, ckpt).awaitTermination()
+    return live.final_daily_sales(spark, out)
+
+
+def cart_interest_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the cart interest stream over the session log until it is caught up; return the live totals."""
+    from orchard.streaming import live
+
+    t = _t(spark, base)
+    out, ckpt = _stream_folders(spark, "cart_interest_stream")
+    live.start_cart_interest(live.read_log_stream(spark, base, "session_events"), t.users, out, ckpt).awaitTermination()
+    return live.final_cart_interest(spark, out)
+
+
+def checkout_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run checkout over the request log as a stream until it is caught up; return every decision."""
+    from orchard.streaming import live
+
+    t = _t(spark, base)
+    out, ckpt = _stream_folders(spark, "checkout_stream")
+    live.start_checkout(live.read_log_stream(spark, base, "checkout_requests"), t.products, t.users, out, ckpt).awaitTermination()
+    return live.final_checkout(spark, out)
