@@ -67,3 +67,46 @@ def running_sum(
         .withColumn(out, total)
         .drop(blk, "__within", "__off")
     )
+
+
+def latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    left_id: str,
+    out: str,
+    *,
+    inclusive: bool,
+    width: int | None = None,
+) -> DataFrame:
+    """As-of lookup: for each ``left`` row, the greatest ``value`` among ``right`` rows of the same ``key``
+    whose ``order`` is before it (at or before it with ``inclusive``).
+
+    ``value`` is an orderable scalar, typically a sequence number that the
+    caller joins back on to fetch the chosen row. ``left_id`` must identify left
+    rows. Rows are cut into blocks of ``order``: candidates in the left row's
+    own block are joined directly, and earlier blocks are covered by a running
+    maximum over per-block maxima, so a key with a long history never meets
+    all of its rows at once.
+    """
+    if width is None:
+        lo_hi = left.select(F.col(order).alias("__o")).unionByName(right.select(F.col(order).alias("__o")))
+        width = block_width(lo_hi, "__o")
+    r = right.select(F.col(key).alias("__k"), F.col(order).alias("__ro"), F.col(value).alias("__v")).withColumn(
+        "__b", F.floor(F.col("__ro") / F.lit(width))
+    )
+    l = left.select(F.col(left_id).alias("__id"), F.col(key).alias("__k"), F.col(order).alias("__lo")).withColumn(
+        "__b", F.floor(F.col("__lo") / F.lit(width))
+    )
+    before = (F.col("__ro") <= F.col("__lo")) if inclusive else (F.col("__ro") < F.col("__lo"))
+    same = l.join(r, ["__k", "__b"]).filter(before).groupBy("__id").agg(F.max("__v").alias("__same"))
+    per_block = r.groupBy("__k", "__b").agg(F.max("__v").alias("__bm"))
+    blocks = l.select("__k", "__b").distinct().join(per_block, ["__k", "__b"], "full")
+    prior = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    prev = blocks.select("__k", "__b", F.max("__bm").over(prior).alias("__prev"))
+    found = l.join(prev, ["__k", "__b"], "left").join(same, "__id", "left").select(
+        "__id", F.greatest("__same", "__prev").alias(out)
+    )
+    return left.join(found, left[left_id] == found["__id"], "left").drop("__id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.joins import bounded_broadcast
+from orchard.functions.scan import latest_before
 from orchard.functions.text import is_blank, strip_ws
 from orchard.operators.carts import explode_cart, parse_cart_syncs
 from orchard.sources.cartjson import field_text, parse_json_value
@@ -102,17 +103,17 @@ def catalogue_block(products: DataFrame) -> DataFrame:
 
 
 def basket_as_of(calls: DataFrame, session_events: DataFrame) -> DataFrame:
-    """For each call (``seq, user_id, ts``): the elements of the user's last valid sync with ``ts`` at or before it.
+    """For each call (``seq, user_id, ts``): the elements of the user's highest-seq valid sync with ``ts`` at or before it.
 
-    Returns ``seq, elements`` (null when there is none).
+    Returns ``seq, elements`` (null when there is none). An as-of lookup by
+    time, taking the latest sync by seq among those already made.
     """
-    syncs = parse_cart_syncs(session_events).filter(F.col("elements").isNotNull()).select(
-        F.col("user_id").alias("__u"), F.col("ts").alias("__ts"), F.col("seq").alias("__sseq"), "elements"
-    )
-    pairs = calls.select("seq", "user_id", "ts").join(
-        syncs, (F.col("user_id") == F.col("__u")) & (F.col("__ts") <= F.col("ts")), "left"
-    )
-    return pairs.groupBy("seq").agg(F.max_by("elements", "__sseq").alias("elements"))
+    syncs = parse_cart_syncs(session_events).filter(F.col("elements").isNotNull())
+    times = syncs.select("user_id", F.unix_micros("ts").alias("__t"), "seq")
+    c = calls.select(F.col("seq").alias("__call"), "user_id", F.unix_micros("ts").alias("__t"))
+    found = latest_before(c, times, "user_id", "__t", "seq", "__call", "__sync", inclusive=True)
+    carts = syncs.select(F.col("seq").alias("__sync"), "elements")
+    return found.join(carts, "__sync", "left").select(F.col("__call").alias("seq"), "elements")
 
 
 def build_assistant_context(

@@ -244,3 +244,43 @@ def checkout_ready_carts(lines: DataFrame, products: DataFrame, users: DataFrame
         F.when(F.col("__changed") == 1, F.lit("held")).otherwise(F.lit("ready")).alias("status"),
         F.transform("__items", lambda x: F.struct(x["id"].alias("id"), x["quantity"].alias("quantity"))).alias("items"),
     )
+
+
+def device_carts(session_events: DataFrame) -> DataFrame:
+    """Each device's final cart after replaying edits, logins and logouts in seq order.
+
+    A cart is a ``cart_json`` that is a JSON array; other values are ignored.
+    An account's cart is that of its latest sync or logout so far. ``edit``
+    sets the device cart; ``logout`` sets both the device cart and the
+    account cart; a ``customer`` login loads the account cart as of that
+    moment (empty if none, no merge). Only the last cart-setting event of a
+    device matters, and a login's account cart is an as-of lookup.
+    One row per element: ``device_id, pos, product_id, quantity`` (raw text).
+    """
+    from orchard.functions.scan import latest_before
+    from orchard.sources.cartjson import field_text
+
+    ev = session_events.select("seq", "device_id", "user_id", "kind", "role", parse_json_array("cart_json").alias("cart"))
+    setting = ev.filter(
+        (F.col("kind").isin("edit", "logout") & F.col("cart").isNotNull())
+        | ((F.col("kind") == "login") & (F.col("role") == "customer"))
+    )
+    last = setting.groupBy("device_id").agg(F.max_by(F.struct("seq", "kind", "user_id", "cart"), "seq").alias("__e")).select(
+        "device_id", F.col("__e.seq").alias("seq"), F.col("__e.kind").alias("kind"),
+        F.col("__e.user_id").alias("user_id"), F.col("__e.cart").alias("cart"),
+    )
+    updates = ev.filter(F.col("kind").isin("sync", "logout") & F.col("cart").isNotNull() & F.col("user_id").isNotNull())
+    logins = last.filter(F.col("kind") == "login").select("device_id", "user_id", "seq")
+    upd = updates.select("user_id", "seq", F.col("seq").alias("__useq"))
+    picked = latest_before(logins, upd, "user_id", "seq", "__useq", "device_id", "__acc", inclusive=False)
+    loaded = picked.join(updates.select(F.col("seq").alias("__acc"), F.col("cart").alias("__loaded")), "__acc", "left").select(
+        "device_id", "__loaded"
+    )
+    final = last.join(loaded, "device_id", "left").select(
+        "device_id", F.when(F.col("kind") == "login", F.col("__loaded")).otherwise(F.col("cart")).alias("cart")
+    )
+    e = final.select("device_id", F.posexplode("cart").alias("pos", "__e"))
+    return e.select(
+        "device_id", F.col("pos").cast("int").alias("pos"),
+        field_text(F.col("__e"), "id").alias("product_id"), field_text(F.col("__e"), "quantity").alias("quantity"),
+    )

@@ -442,3 +442,8 @@ def checkout_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "checkout_stream")
     live.start_checkout(live.read_log_stream(spark, base, "checkout_requests"), t.products, t.users, out, ckpt).awaitTermination()
     return live.final_checkout(spark, out)
+
+
+def device_carts(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's final cart after replaying the session log."""
+    return carts.device_carts(_t(spark, base).session_events)
