@@ -37,36 +37,38 @@ def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    value: str,
-    out: str,
+    value: str | Sequence[str],
+    out: str | Sequence[str],
     *,
     width: int | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``keys`` up to this row by ``order``.
 
+    ``value`` and ``out`` may be lists to total several columns in one pass.
     ``order`` must be an integral column, unique within a key. With
     ``inclusive=False`` the row's own value is left out. ``width`` is the
     block width in ``order`` units; by default it is derived from the data.
     """
     keys = list(keys)
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     if width is None:
         width = block_width(df, order)
     blk = "__blk"
     tagged = df.withColumn(blk, F.floor(F.col(order) / F.lit(width)))
     in_block = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("__within", F.sum(value).over(in_block))
-    totals = tagged.groupBy(*keys, blk).agg(F.sum(value).alias("__bt"))
+    tagged = tagged.select("*", *[F.sum(v).over(in_block).alias(f"__within{i}") for i, v in enumerate(values)])
+    totals = tagged.groupBy(*keys, blk).agg(*[F.sum(v).alias(f"__bt{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, blk, F.coalesce(F.sum("__bt").over(before), F.lit(0)).alias("__off"))
-    total = F.col("__off") + F.col("__within")
-    if not inclusive:
-        total = total - F.col(value)
-    return (
-        tagged.join(offsets, on=[*keys, blk], how="inner")
-        .withColumn(out, total)
-        .drop(blk, "__within", "__off")
+    offsets = totals.select(
+        *keys, blk, *[F.coalesce(F.sum(f"__bt{i}").over(before), F.lit(0)).alias(f"__off{i}") for i in range(len(values))]
     )
+    joined = tagged.join(offsets, on=[*keys, blk], how="inner")
+    for i, (v, o) in enumerate(zip(values, outs)):
+        total = F.col(f"__off{i}") + F.col(f"__within{i}")
+        joined = joined.withColumn(o, total if inclusive else total - F.col(v))
+    return joined.drop(blk, *[f"__within{i}" for i in range(len(values))], *[f"__off{i}" for i in range(len(values))])
 
 
 def latest_before(

@@ -31,9 +31,8 @@ from pyspark.sql import functions as F
 
 from orchard.functions.joins import bounded_broadcast
 from orchard.functions.scan import block_width, running_sum
-from orchard.functions.text import money
+from orchard.functions.text import money, whole_number
 from orchard.sources.cartjson import field_text, json_array, parse_json_value
-from orchard.functions.text import whole_number
 from orchard.sources.tables import MONEY
 
 OUTCOME_COLUMNS = ["seq", "user_id", "status", "reason", "failed_pos", "total_amount"]
@@ -96,12 +95,15 @@ def request_lines(decoded: DataFrame, products: DataFrame, require_active: bool
 
 
 def _decide_round(demand: DataFrame, width: int) -> DataFrame:
-    """One allocation round over ``seq, product_id, q, stock, state`` (state: A accepted, U undecided)."""
-    d = demand.withColumn("__qa", F.when(F.col("state") == "A", F.col("q")).otherwise(F.lit(0))).withColumn(
+    """One allocation round over ``seq, product_id, q, stock, state`` (A accepted, B folded base, U undecided).
+
+    Both running totals (earlier accepted demand, earlier undecided demand)
+    come from one blocked scan per product.
+    """
+    d = demand.withColumn("__qa", F.when(F.col("state").isin("A", "B"), F.col("q")).otherwise(F.lit(0))).withColumn(
         "__qu", F.when(F.col("state") == "U", F.col("q")).otherwise(F.lit(0))
     )
-    d = running_sum(d, ["product_id"], "seq", "__qa", "__lo", width=width, inclusive=False)
-    d = running_sum(d, ["product_id"], "seq", "__qu", "__und", width=width, inclusive=False)
+    d = running_sum(d, ["product_id"], "seq", ["__qa", "__qu"], ["__lo", "__und"], width=width, inclusive=False)
     u = d.filter(F.col("state") == "U")
     verdict = u.groupBy("seq").agg(
         F.max((F.col("__lo") + F.col("q") > F.col("stock")).cast("int")).alias("__rej"),
@@ -112,14 +114,32 @@ def _decide_round(demand: DataFrame, width: int) -> DataFrame:
     ).filter(F.col("state") != "R")
 
 
+def _collapse_settled(demand: DataFrame, first_open: int) -> tuple[DataFrame, DataFrame]:
+    """Fold accepted demand before the earliest open request into one base row per product.
+
+    Returns ``(demand, settled)``: the smaller demand table, and the seqs of
+    the requests that were folded (all accepted). Base rows have state ``B``
+    and a seq just below the earliest open request, so later rounds still
+    count their units in ``lo``.
+    """
+    early = demand.filter((F.col("seq") < first_open) & (F.col("state") == "A"))
+    base = demand.filter(F.col("seq") < first_open).groupBy("product_id").agg(
+        F.sum("q").alias("q"), F.first("stock").alias("stock")
+    ).select(F.lit(first_open - 1).cast("bigint").alias("seq"), "product_id", "q", "stock", F.lit("B").alias("state"))
+    rest = demand.filter(F.col("seq") >= first_open)
+    return rest.unionByName(base), early.select("seq").distinct()
+
+
 def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Decide well-formed requests all-or-nothing in seq order.
 
     ``lines`` has ``seq, pos, product_id, quantity, error, stock``; requests
     with any line error are left out here. Returns ``seq, accepted`` for every
-    request without line errors. ``max_rounds`` only guards against a
-    runaway loop; it is never reached on real data (each round settles at
-    least the earliest open request) and raising is preferred to guessing.
+    request without line errors. Each round settles at least the earliest
+    open request, so the loop ends; accepted requests before the earliest
+    open one are folded into per-product base rows, so rounds shrink as
+    they go. ``max_rounds`` only guards against a runaway loop; raising is
+    preferred to guessing.
     """
     bad = lines.filter(F.col("error").isNotNull()).select("seq").distinct()
     good = lines.join(bad, "seq", "left_anti")
@@ -127,13 +147,22 @@ def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame
     demand = demand.withColumn("state", F.lit("U")).checkpoint()
     requests = demand.select("seq").distinct()
     width = block_width(demand, "seq")
+    settled = []
     rounds = 0
-    while demand.filter(F.col("state") == "U").limit(1).count() > 0:
+    while True:
+        first_open = demand.filter(F.col("state") == "U").agg(F.min("seq")).first()[0]
+        if first_open is None:
+            break
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
+        demand, early = _collapse_settled(demand, first_open)
+        settled.append(early.checkpoint())
         demand = _decide_round(demand, width).checkpoint()
-    accepted = demand.select("seq").distinct().withColumn("accepted", F.lit(True))
+    accepted = demand.filter(F.col("state") == "A").select("seq").distinct()
+    for early in settled:
+        accepted = accepted.unionByName(early)
+    accepted = accepted.distinct().withColumn("accepted", F.lit(True))
     return requests.join(accepted, "seq", "left").select("seq", F.coalesce("accepted", F.lit(False)).alias("accepted"))
 
 
