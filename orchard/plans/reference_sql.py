@@ -369,4 +369,17 @@ WHERE p.is_active""",
 SELECT DISTINCT seq, user_id,
        CASE WHEN json_valid(cart_json) AND json_type(cart_json) = 'ARRAY' THEN 'accepted' ELSE 'rejected' END AS status
 FROM session_events WHERE kind = 'sync' AND user_id IS NOT NULL""",
+    "daily_sales_stream": """
+WITH per_order AS (
+  SELECT o.order_id, timezone('UTC', o.created_at)::DATE AS day,
+         sum(i.price_at_purchase * i.quantity) AS s, sum(i.quantity) AS u
+  FROM shop_orders o LEFT JOIN order_items i USING (order_id) GROUP BY 1, 2
+)
+SELECT day, count(*) AS total_orders, coalesce(sum(s), 0)::DECIMAL(18,2) AS total_sales, coalesce(sum(u), 0)::BIGINT AS units
+FROM per_order GROUP BY day""",
+    "cart_interest_stream": f"""
+WITH {_CARTS.strip()}
+SELECT l.product_id, sum(l.quantity)::BIGINT AS quantity_in_carts
+FROM lines l JOIN users u ON u.user_id = l.user_id AND u.role = 'customer'
+GROUP BY l.product_id HAVING sum(l.quantity) <> 0""",
 }
