@@ -105,11 +105,11 @@ def _decide_round(demand: DataFrame, width: int) -> DataFrame:
     )
     d = running_sum(d, ["product_id"], "seq", ["__qa", "__qu"], ["__lo", "__und"], width=width, inclusive=False)
     u = d.filter(F.col("state") == "U")
-    verdict = u.groupBy("seq").agg(
+    decision = u.groupBy("seq").agg(
         F.max((F.col("__lo") + F.col("q") > F.col("stock")).cast("int")).alias("__rej"),
         F.min((F.col("__lo") + F.col("__und") + F.col("q") <= F.col("stock")).cast("int")).alias("__acc"),
     ).select("seq", F.when(F.col("__rej") == 1, "R").when(F.col("__acc") == 1, "A").alias("__new"))
-    return demand.join(verdict, "seq", "left").select(
+    return demand.join(decision, "seq", "left").select(
         "seq", "product_id", "q", "stock", F.coalesce("__new", "state").alias("state")
     ).filter(F.col("state") != "R")
 
