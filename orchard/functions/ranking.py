@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BINS = 64
+ROWS_PER_BIN = 500_000
 
 
 def _boundaries(df: DataFrame, bin_by: Column, bins: int) -> list[float]:
@@ -36,7 +36,7 @@ def number_rows(
     out: str,
     keys: Sequence[str] = (),
     bin_by: Column | None = None,
-    bins: int = DEFAULT_BINS,
+    rows_per_bin: int = ROWS_PER_BIN,
 ) -> DataFrame:
     """Add ``out`` = 1-based row number within ``keys`` by ``order``.
 
@@ -50,6 +50,7 @@ def number_rows(
     if bin_by is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    bins = max(8, -(-df.count() // rows_per_bin))  # grows with the table, so that a task's share doesn't
     bounds = _boundaries(df, bin_by, bins)
     v = bin_by.cast("double")
     b = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda x: x <= v)) if bounds else F.lit(0)

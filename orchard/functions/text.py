@@ -16,8 +16,11 @@ _OUTER_WS = r"(?U)^\s+|\s+$"
 # Decimal notation: optional sign, digits with an optional fraction, or a bare fraction.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 # Decimal notation whose value is a whole number: any fraction is all zeros.
-_WHOLE = r"^[+-]?(\d+)(\.0*)?$"
-_INT_MAX = 2147483647
+_WHOLE = r"^[+-]?0*(\d+)(\.0*)?$"
+INT_MAX = 2147483647
+# Stands for every larger whole number. Stock is an int, so such a number exceeds any stock,
+# and millions of them still add up within a bigint.
+VERY_MANY = 10**12
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -37,23 +40,22 @@ def is_blank(col: Column | str) -> Column:
 def whole_number(col: Column | str, minimum: int = 1) -> Column:
     """Parse decimal text (outer white space ignored) whose value is a whole number.
 
-    Returns an int when the text is plain decimal notation, its value is whole
-    (``"3"``, ``" 12 "``, ``"2.0"``) and at least ``minimum``; otherwise null
-    (``"1.5"``, ``"-1"``, ``"abc"``, ``""``, null, values past the int range).
+    Returns a bigint when the text is plain decimal notation, its value is
+    whole (``"3"``, ``" 12 "``, ``"2.0"``, ``"007"``) and at least
+    ``minimum``; otherwise null (``"1.5"``, ``"-1"``, ``"abc"``, ``""``,
+    null). Values above ``VERY_MANY`` come out as ``VERY_MANY``.
     """
     s = strip_ws(col)
     digits = F.regexp_extract(s, _WHOLE, 1)
-    negative = F.startswith(s, F.lit("-"))
-    magnitude = F.when(F.length(digits) <= 12, digits.try_cast("bigint"))
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    ok = s.rlike(_WHOLE) & (value >= minimum) & (value <= _INT_MAX)
-    return F.when(ok, value.cast("int"))
+    magnitude = F.when(F.length(digits) > 12, F.lit(VERY_MANY)).otherwise(digits.try_cast("bigint"))
+    value = F.when(F.startswith(s, F.lit("-")), -magnitude).otherwise(magnitude)
+    return F.when(s.rlike(_WHOLE) & (value >= minimum), value)
 
 
 def decimal_text(col: Column | str) -> Column:
-    """Parse decimal notation (outer white space ignored) to ``decimal(38,10)``; null otherwise."""
+    """Parse decimal notation (outer white space ignored) to ``decimal(38,10)``; null otherwise, or when it is too large."""
     s = strip_ws(col)
-    return F.when(s.rlike(_DECIMAL) & (F.length(s) <= 40), s.try_cast("decimal(38,10)"))
+    return F.when(s.rlike(_DECIMAL), s.try_cast("decimal(38,10)"))
 
 
 def money(col: Column | str) -> Column:

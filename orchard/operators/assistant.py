@@ -15,7 +15,7 @@ from orchard.functions.joins import bounded_broadcast
 from orchard.functions.scan import latest_before
 from orchard.functions.text import is_blank, strip_ws
 from orchard.operators.carts import explode_cart, parse_cart_syncs
-from orchard.sources.cartjson import field_text, parse_json_value
+from orchard.sources.cartjson import field_text, numbers_as_text, parse_json_value
 
 # Actions the assistant may answer with.
 ACTIONS = ("answer", "add_to_cart", "remove_from_cart", "remove_all_from_cart", "checkout")
@@ -69,7 +69,7 @@ def parse_assistant_actions(calls: DataFrame) -> DataFrame:
         .when(~is_obj, "invalid_json")
         .when(~F.coalesce(action.isin(*ACTIONS), F.lit(False)), "unsupported_action")
     )
-    raw_items = F.from_json("__cand", f"struct<items:{ITEMS_TYPE}>", {"allowSingleQuotes": "false"})
+    raw_items = F.from_json(numbers_as_text("__cand", "quantity"), f"struct<items:{ITEMS_TYPE}>", {"allowSingleQuotes": "false"})
     items = F.transform(
         raw_items["items"],
         lambda x: F.struct(x["id"].alias("id"), x["fruitName"].alias("product_name"), x["quantity"].alias("quantity")),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.joins import bounded_broadcast
 from orchard.functions.text import money, money_text
-from orchard.sources.cartjson import cart_line_fields, parse_json_array
+from orchard.sources.cartjson import cart_line_fields, field_text, numbers_as_text, parse_json_array
 from orchard.sources.tables import MONEY
 
 LINE_COLUMNS = ["user_id", "pos", "product_id", "name", "price", "quantity"]
@@ -258,9 +258,8 @@ def device_carts(session_events: DataFrame) -> DataFrame:
     One row per element: ``device_id, pos, product_id, quantity`` (raw text).
     """
     from orchard.functions.scan import latest_before
-    from orchard.sources.cartjson import field_text
 
-    ev = session_events.select("seq", "device_id", "user_id", "kind", "role", parse_json_array("cart_json").alias("cart"))
+    ev = session_events.select("seq", "device_id", "user_id", "kind", "role", F.when(parse_json_array("cart_json").isNotNull(), parse_json_array(numbers_as_text("cart_json", "quantity"))).alias("cart"))
     setting = ev.filter(
         (F.col("kind").isin("edit", "logout") & F.col("cart").isNotNull())
         | ((F.col("kind") == "login") & (F.col("role") == "customer"))

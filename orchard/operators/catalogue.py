@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.functions.text import decimal_text, is_blank, strip_ws, whole_number
+from orchard.functions.text import INT_MAX, decimal_text, is_blank, money, strip_ws, whole_number
 from orchard.sources.tables import MONEY
 
 PRODUCT_COLUMNS = ["product_id", "name", "price", "stock", "is_active"]
@@ -88,15 +88,20 @@ def paginate_catalogue(products: DataFrame, page: int = 3, size: int = 8) -> Dat
 
 # --- owner commands -------------------------------------------------------
 
+def _typed_price_and_stock() -> tuple[Column, Column]:
+    """The typed price and stock as numbers; null where they aren't any or don't fit the catalogue's columns."""
+    price, stock = decimal_text("price"), whole_number("stock", minimum=0)
+    return F.when(money(price).isNotNull(), price), F.when(stock <= INT_MAX, stock.cast("int"))
+
+
 def validate_product_changes(changes: DataFrame) -> DataFrame:
     """Check create and update commands: a non-blank name, price > 0, whole stock >= 0.
 
     ``reason`` is the first failing check (``invalid_name``, ``invalid_price``,
     ``invalid_stock``); ``price`` and ``stock`` are the parsed values of valid
-    commands.
+    commands. Numbers that the catalogue can't store are invalid too.
     """
-    price = decimal_text("price")
-    stock = whole_number("stock", minimum=0)
+    price, stock = _typed_price_and_stock()
     bad_name = is_blank("name")
     bad_price = price.isNull() | (price <= 0)
     bad_stock = stock.isNull()
@@ -104,7 +109,7 @@ def validate_product_changes(changes: DataFrame) -> DataFrame:
     valid = reason.isNull()
     return changes.filter(F.col("kind").isin("create", "update")).select(
         "seq", "kind", valid.alias("valid"), reason.alias("reason"),
-        F.when(valid, price.cast(MONEY)).alias("price"),
+        F.when(valid, money(price)).alias("price"),
         F.when(valid, stock).alias("stock"),
     )
 
@@ -118,15 +123,14 @@ def _owner_flag(changes: DataFrame, users: DataFrame) -> DataFrame:
 
 def _prepared(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Commands with owner flag, parsed fields and validity."""
-    price = decimal_text("price")
-    stock = whole_number("stock", minimum=0)
+    price, stock = _typed_price_and_stock()
     fields_ok = ~is_blank("name") & price.isNotNull() & (price > 0) & stock.isNotNull()
     return _owner_flag(changes, users).select(
         "seq", "kind", "user_id", "product_id", "is_owner",
         F.col("name").alias("raw_name"),
         strip_ws("name").alias("trimmed_name"),
         F.lower(strip_ws("name")).alias("key"),
-        price.cast(MONEY).alias("new_price"),
+        money(price).alias("new_price"),
         stock.alias("new_stock"),
         F.when(F.col("kind") == "delete", F.lit(True)).otherwise(fields_ok).alias("fields_ok"),
     )

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from orchard.functions.joins import bounded_broadcast
 from orchard.functions.scan import block_width, running_sum
-from orchard.functions.text import money, whole_number
-from orchard.sources.cartjson import field_text, json_array, parse_json_value
+from orchard.functions.text import money
+from orchard.sources.cartjson import field_quantity, field_text, json_array, parse_json_value
 from orchard.sources.tables import MONEY
 
 OUTCOME_COLUMNS = ["seq", "user_id", "status", "reason", "failed_pos", "total_amount"]
@@ -79,7 +79,7 @@ def request_lines(decoded: DataFrame, products: DataFrame, require_active: bool
     ))
     exploded = decoded.filter(F.col("lines").isNotNull()).select("seq", F.posexplode("lines").alias("pos", "__e"))
     pid = field_text(F.col("__e"), "id")
-    qty = whole_number(field_text(F.col("__e"), "quantity"))
+    qty = field_quantity(F.col("__e"))
     l = exploded.select(
         "seq", F.col("pos").cast("int").alias("pos"), pid.alias("product_id"), qty.alias("quantity"),
     ).join(cat, F.col("product_id") == F.col("__pid"), "left")
@@ -236,7 +236,7 @@ def place_orders(
     items = lines.join(accepted.select("seq"), "seq", "left_semi").select(
         F.concat_ws("-", order_id_for(F.col("seq")), F.col("pos").cast("string")).alias("order_item_id"),
         order_id_for(F.col("seq")).alias("order_id"),
-        "pos", "product_id", "name", F.col("price").alias("price_at_purchase"), "quantity",
+        "pos", "product_id", "name", F.col("price").alias("price_at_purchase"), F.col("quantity").cast("int").alias("quantity"),
     )
     units = items.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
     closing = products.join(units, "product_id", "left").select(

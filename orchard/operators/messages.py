@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.ranking import number_rows
+from orchard.functions.timefmt import clock_label
 from orchard.functions.text import is_blank, strip_ws
 
 MESSAGE_COLUMNS = [
@@ -115,3 +116,21 @@ def apply_message_posts(messages: DataFrame, posts: DataFrame, users: DataFrame)
         F.lit(None).cast("bigint").alias("replied_by_owner_id"),
     )
     return updated.unionByName(asked), outcomes
+
+
+# A date, perhaps with a time, and with seconds, a fraction and a zone after it.
+_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+
+
+def localize_timestamps(imported: DataFrame) -> DataFrame:
+    """Times written in mixed formats as instants, with the label shown to users.
+
+    Text without a zone is UTC, a date alone is its midnight. Impossible dates
+    and any other text have no instant, and their label is the text itself.
+    Columns: ``import_id, source, created_at, label``.
+    """
+    part = lambda i, default: F.coalesce(F.nullif(F.regexp_extract("created_text", _TIMESTAMP, i), F.lit("")), F.lit(default))
+    text = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    at = F.when(F.col("created_text").rlike(_TIMESTAMP), text.try_cast("timestamp"))
+    timed = imported.select("import_id", "source", at.alias("created_at"), "created_text")
+    return timed.select("import_id", "source", "created_at", F.coalesce(clock_label("created_at"), "created_text").alias("label"))

@@ -23,8 +23,8 @@ def _whole(expr: str, minimum: int = 1) -> str:
     s = _strip(expr)
     return (
         f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+([.]0*)?') "
-        f"AND TRY_CAST(regexp_extract({s}, '[+-]?[0-9]+') AS DECIMAL(38,0)) BETWEEN {minimum} AND 2147483647 "
-        f"THEN TRY_CAST(regexp_extract({s}, '[+-]?[0-9]+') AS DECIMAL(38,0))::INT END)"
+        f"AND TRY_CAST(regexp_extract({s}, '[+-]?[0-9]+') AS DECIMAL(38,0)) >= {minimum} "
+        f"THEN LEAST(TRY_CAST(regexp_extract({s}, '[+-]?[0-9]+') AS DECIMAL(38,0)), 2147483647)::INT END)"
     )
 
 

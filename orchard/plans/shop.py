@@ -12,16 +12,38 @@ with the shop's usual values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators import accounts, assistant, cart_changes, carts, catalogue, checkout, messages, orders, sales
+from orchard.operators import accounts, assistant, cart_changes, carts, catalogue, checkout, messages, notices, orders, sales
 from orchard.session import checkpoint_root, output_folder
 from orchard.sources.tables import Tables
 from orchard.sources.writers import write_json_lines, write_snapshot
 
 REPORT_DAY = "2025-12-31"
 VIEWER = 7
+SYNCS = "kind = 'sync' and user_id is not null"
+
+
+def in_utc(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Plan a job with UTC as the session's time zone, then give the caller's zone back.
+
+    Spark fixes the zone of date expressions when a plan is built, so days and labels come out the same in any session.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+
+    return run
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -30,7 +52,7 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 
 def _lines(t: Tables) -> DataFrame:
-    return carts.current_lines(t.session_events)
+    return carts.current_lines(t.raw("session_events"))  # the latest sync stays the same when repeated
 
 
 # --- catalogue -------------------------------------------------------------
@@ -95,47 +117,55 @@ def order_totals(spark: SparkSession, base: str) -> DataFrame:
     return sales.order_totals(_t(spark, base).order_items)
 
 
+@in_utc
 def daily_totals(spark: SparkSession, base: str, as_of: str = REPORT_DAY) -> DataFrame:
     """Orders and revenue of one UTC day (always one row)."""
     t = _t(spark, base)
     return sales.daily_totals(t.shop_orders, t.order_items, as_of)
 
 
+@in_utc
 def daily_product_sales(spark: SparkSession, base: str, as_of: str = REPORT_DAY) -> DataFrame:
     """Units and revenue per product and name as sold on one UTC day."""
     t = _t(spark, base)
     return sales.daily_product_sales(t.shop_orders, t.order_items, as_of)
 
 
+@in_utc
 def product_units_trend(spark: SparkSession, base: str, as_of: str = REPORT_DAY, days: int = 7) -> DataFrame:
     """Units of every active product on each of the last seven UTC days, zero-filled."""
     t = _t(spark, base)
     return sales.product_units_trend(t.shop_orders, t.order_items, t.products, as_of, days)
 
 
+@in_utc
 def units_trend_pivot(spark: SparkSession, base: str, as_of: str = REPORT_DAY, days: int = 7) -> DataFrame:
     """The seven-day units trend as one row per day with a map over all active products."""
     return sales.units_trend_pivot(product_units_trend(spark, base, as_of, days))
 
 
+@in_utc
 def revenue_trend(spark: SparkSession, base: str, as_of: str = REPORT_DAY, days: int = 7) -> DataFrame:
     """Revenue for the last seven Singapore days, zero-filled and labelled."""
     t = _t(spark, base)
     return sales.revenue_trend(t.shop_orders, t.order_items, as_of, days)
 
 
+@in_utc
 def product_sales_history(spark: SparkSession, base: str) -> DataFrame:
     """Units and revenue per UTC day, product and name as sold."""
     t = _t(spark, base)
     return sales.product_sales_history(t.shop_orders, t.order_items)
 
 
+@in_utc
 def daily_revenue_history(spark: SparkSession, base: str) -> DataFrame:
     """Orders and revenue per Singapore day over the whole history, without gaps."""
     t = _t(spark, base)
     return sales.daily_revenue_history(t.shop_orders, t.order_items)
 
 
+@in_utc
 def owner_dashboard_report(spark: SparkSession, base: str, as_of: str = REPORT_DAY) -> DataFrame:
     """The owner's daily summary as one long table of report entries."""
     t = _t(spark, base)
@@ -149,6 +179,7 @@ def nest_order_items(spark: SparkSession, base: str) -> DataFrame:
     return orders.nest_order_items(_t(spark, base).order_items)
 
 
+@in_utc
 def order_history_export(spark: SparkSession, base: str) -> DataFrame:
     """Every order with customer name, total, label and lines, newest first; also written as JSON documents."""
     t = _t(spark, base)
@@ -160,12 +191,14 @@ def order_history_export(spark: SparkSession, base: str) -> DataFrame:
     return saved
 
 
+@in_utc
 def customer_order_pages(spark: SparkSession, base: str, size: int = 6) -> DataFrame:
     """Each customer's orders, newest first, in pages of six."""
     t = _t(spark, base)
     return orders.customer_order_pages(t.shop_orders, t.order_items, t.users, size)
 
 
+@in_utc
 def receipt_lines(spark: SparkSession, base: str) -> DataFrame:
     """Printable receipt lines of every order."""
     t = _t(spark, base)
@@ -182,23 +215,23 @@ def reorder_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_carts(spark: SparkSession, base: str) -> DataFrame:
     """Each account's current saved cart as ordered lines."""
-    return carts.latest_carts(_t(spark, base).session_events)
+    return carts.latest_carts(_t(spark, base).raw("session_events"))
 
 
 def cart_snapshot_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Accept or quarantine every cart sync and write the current carts as a new line table."""
     t = _t(spark, base)
-    syncs = carts.parse_cart_syncs(t.session_events)
+    syncs = carts.parse_cart_syncs(t.only("session_events", SYNCS))
     status = syncs.select(
         "seq", "user_id", F.when(F.col("elements").isNotNull(), "accepted").otherwise("rejected").alias("status")
     )
     out = output_folder(spark, "cart_snapshot_refresh")
     write_snapshot(status, f"{out}/sync_status")
-    rejected = t.session_events.join(
+    rejected = t.only("session_events", SYNCS).join(
         spark.read.parquet(f"{out}/sync_status").filter(F.col("status") == "rejected").select("seq"), "seq", "left_semi"
     )
     write_snapshot(rejected, f"{out}/quarantine")
-    write_snapshot(carts.latest_carts(t.session_events), f"{out}/cart_lines")
+    write_snapshot(carts.latest_carts(t.raw("session_events")), f"{out}/cart_lines")
     return spark.read.parquet(f"{out}/sync_status")
 
 
@@ -254,7 +287,7 @@ def checkout_ready_carts(spark: SparkSession, base: str) -> DataFrame:
 def normalize_quantity_entries(spark: SparkSession, base: str) -> DataFrame:
     """Typed set quantities cleaned into set, remove or no-op."""
     t = _t(spark, base)
-    return cart_changes.normalize_quantity_entries(t.cart_commands, t.products)
+    return cart_changes.normalize_quantity_entries(t.only("cart_commands", "op = 'set'"), t.products)
 
 
 def resolve_products_exact(spark: SparkSession, base: str) -> DataFrame:
@@ -262,7 +295,7 @@ def resolve_products_exact(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     from orchard.operators.matching import resolve_exact
 
-    return resolve_exact(t.cart_commands.filter(F.col("op") == "add"), t.products).select("seq", "matched_id")
+    return resolve_exact(t.only("cart_commands", "op = 'add'"), t.products).select("seq", "matched_id")
 
 
 def resolve_products_fuzzy(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +303,7 @@ def resolve_products_fuzzy(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     from orchard.operators.matching import resolve_fuzzy
 
-    return resolve_fuzzy(t.cart_commands.filter(F.col("op") == "remove"), t.products).select("seq", "matched_id", "tier")
+    return resolve_fuzzy(t.only("cart_commands", "op = 'remove'"), t.products).select("seq", "matched_id", "tier")
 
 
 def _write_carts(spark: SparkSession, job: str, lines: DataFrame, notes: DataFrame | None = None) -> DataFrame:
@@ -284,21 +317,21 @@ def _write_carts(spark: SparkSession, job: str, lines: DataFrame, notes: DataFra
 def set_cart_quantities(spark: SparkSession, base: str) -> DataFrame:
     """Saved carts after the cleaned set-quantity commands; written as a new cart table."""
     t = _t(spark, base)
-    entries = cart_changes.normalize_quantity_entries(t.cart_commands, t.products)
+    entries = cart_changes.normalize_quantity_entries(t.only("cart_commands", "op = 'set'"), t.products)
     return _write_carts(spark, "set_cart_quantities", cart_changes.set_cart_quantities(_lines(t), entries, t.products))
 
 
 def add_to_carts(spark: SparkSession, base: str) -> DataFrame:
     """Saved carts after the add commands, with notes; written as a new cart table."""
     t = _t(spark, base)
-    lines, notes = cart_changes.add_to_carts(_lines(t), t.cart_commands, t.products)
+    lines, notes = cart_changes.add_to_carts(_lines(t), t.only("cart_commands", "op = 'add'"), t.products)
     return _write_carts(spark, "add_to_carts", lines, notes)
 
 
 def remove_from_carts(spark: SparkSession, base: str) -> DataFrame:
     """Saved carts after the remove commands, with notes; written as a new cart table."""
     t = _t(spark, base)
-    lines, notes = cart_changes.remove_from_carts(_lines(t), t.cart_commands, t.products)
+    lines, notes = cart_changes.remove_from_carts(_lines(t), t.only("cart_commands", "op = 'remove'"), t.products)
     return _write_carts(spark, "remove_from_carts", lines, notes)
 
 
@@ -311,7 +344,7 @@ def _accepted_customers(spark: SparkSession, t: Tables) -> DataFrame:
 def clear_carts(spark: SparkSession, base: str) -> DataFrame:
     """Saved carts after clear requests and accepted checkouts; written as a new cart table."""
     t = _t(spark, base)
-    cleared = t.cart_commands.filter(F.col("op") == "clear").select("user_id").unionByName(_accepted_customers(spark, t))
+    cleared = t.only("cart_commands", "op = 'clear'").select("user_id").unionByName(_accepted_customers(spark, t))
     return _write_carts(spark, "clear_carts", cart_changes.clear_carts(_lines(t), cleared))
 
 
@@ -343,12 +376,14 @@ def decrement_stock(spark: SparkSession, base: str) -> DataFrame:
 
 # --- messages and accounts ------------------------------------------------------
 
+@in_utc
 def customer_messages(spark: SparkSession, base: str) -> DataFrame:
     """Each customer's questions with replies and replier names, newest first."""
     t = _t(spark, base)
     return messages.customer_messages(t.messages, t.users)
 
 
+@in_utc
 def owner_inbox(spark: SparkSession, base: str) -> DataFrame:
     """All messages for the owners, pending first, newest first."""
     t = _t(spark, base)
@@ -368,7 +403,7 @@ def message_board_update(spark: SparkSession, base: str) -> DataFrame:
 def account_signups(spark: SparkSession, base: str) -> DataFrame:
     """Register customers from the sign-up log; write the new user table; return per-request outcomes."""
     t = _t(spark, base)
-    new_users, outcomes = accounts.register_customers(t.users, t.session_events)
+    new_users, outcomes = accounts.register_customers(t.users, t.only("session_events", "kind = 'signup'"))
     out = output_folder(spark, "account_signups")
     write_snapshot(outcomes, f"{out}/outcomes")
     write_snapshot(new_users, f"{out}/users")
@@ -379,7 +414,8 @@ def screen_commands(spark: SparkSession, base: str) -> DataFrame:
     """Every logged command sorted into allowed or refused by the role it needs."""
     t = _t(spark, base)
     names = ("checkout_requests", "catalogue_changes", "message_posts", "session_events", "assistant_calls")
-    return accounts.screen_commands({n: getattr(t, n) for n in names}, t.users)
+    logs = {n: getattr(t, n) for n in names} | {"session_events": t.only("session_events", "kind = 'sync'")}
+    return accounts.screen_commands(logs, t.users)
 
 
 # --- assistant -----------------------------------------------------------------
@@ -404,7 +440,18 @@ def build_assistant_context(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     out = output_folder(spark, "build_assistant_context")
     write_json_lines(assistant.catalogue_block(t.products), "catalogue_json", f"{out}/catalogue")
-    return assistant.build_assistant_context(t.assistant_calls, t.session_events, t.chat_turns, t.products)
+    return assistant.build_assistant_context(t.assistant_calls, t.only("session_events", SYNCS), t.chat_turns, t.products)
+
+
+def dedupe_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The cart notices worth showing: those that don't repeat the same user's previous one."""
+    return notices.dedupe_notices(_t(spark, base).notice_log)
+
+
+@in_utc
+def localize_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    """Imported message times as instants and shop-time labels."""
+    return messages.localize_timestamps(_t(spark, base).imported_messages)
 
 
 # --- streams -------------------------------------------------------------------
@@ -414,6 +461,7 @@ def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{out}/result", f"{out}/_checkpoint"
 
 
+@in_utc
 def daily_sales_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the daily sales stream over the order log until it is caught up; return the running totals."""
     from orchard.streaming import live
@@ -446,4 +494,4 @@ def checkout_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def device_carts(spark: SparkSession, base: str) -> DataFrame:
     """Each device's final cart after replaying the session log."""
-    return carts.device_carts(_t(spark, base).session_events)
+    return carts.device_carts(_t(spark, base).only("session_events", "kind in ('edit', 'logout', 'sync', 'login')"))

@@ -56,13 +56,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", _L), ("ts", _TS), ("user_id", _L), ("kind", _S), ("message_id", _S), ("text", _S),
     ),
     "chat_turns": _schema(("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S)),
+    "notice_log": _schema(("seq", _L), ("ts", _TS), ("user_id", _L), ("notice", _S), ("cart_json", _S)),
+    "imported_messages": _schema(("import_id", _L), ("source", _S), ("created_text", _S)),
     "assistant_calls": _schema(
         ("seq", _L), ("ts", _TS), ("user_id", _L), ("conv_id", _L), ("message", _S), ("raw_response", _S),
     ),
 }
 
 # Logs delivered at least once: rows with the same seq are exact copies.
-AT_LEAST_ONCE_LOGS = frozenset({"session_events", "checkout_requests", "cart_commands", "message_posts"})
+AT_LEAST_ONCE_LOGS = frozenset({"session_events", "checkout_requests", "cart_commands", "message_posts", "notice_log"})
 
 
 def table_path(base: str, name: str) -> str:
@@ -70,21 +72,21 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, base: str, name: str, *, dedupe: bool = True) -> DataFrame:
+def load_table(spark: SparkSession, base: str, name: str, *, where: str | None = None, dedupe: bool = True) -> DataFrame:
     """Typed scan of one shop table.
 
     Logs delivered at least once are reduced to one row per ``seq`` unless
     ``dedupe`` is false; the copies are identical, so any survivor is right.
-    ``chat_turns`` is reduced to one row per ``(conv_id, turn)`` for the same
-    reason.
+    ``where`` keeps only the rows a job needs. It comes before the reduction,
+    so that it reaches the Parquet scan and the other rows are never shuffled.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    if where:
+        df = df.filter(where)
     if dedupe and name in AT_LEAST_ONCE_LOGS:
         df = df.dropDuplicates(["seq"])
-    elif dedupe and name == "chat_turns":
-        df = df.dropDuplicates(["conv_id", "turn"])
     return df
 
 
@@ -100,6 +102,10 @@ class Tables:
             return load_table(self.spark, self.base, name)
         raise AttributeError(name)
 
+    def only(self, name: str, where: str) -> DataFrame:
+        """The rows of a table that meet a condition, each once."""
+        return load_table(self.spark, self.base, name, where=where)
+
     def raw(self, name: str) -> DataFrame:
         """The table exactly as stored, repeats included."""
         return load_table(self.spark, self.base, name, dedupe=False)
