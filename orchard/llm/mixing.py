@@ -52,26 +52,35 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, fit_rows: int = 20_0
     return scored.select(*rows.columns, vector_to_array("probability").alias("posteriors")), domains
 
 
-def document_rate(rows: DataFrame, weights: list[float], least_rate: float = 0.0, steps: int = 40, tolerance: float = 1e-4) -> Column:
+def _rate_after(moves: list[list[float]], least_rate: float) -> Column:
+    """The rate after all moves, which hold a number per domain. As they are data, every step runs the same code."""
+    drawn = lambda move: F.aggregate(F.zip_with("posteriors", move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)
+    return F.aggregate(F.lit(moves), F.lit(1.0), lambda rate, move: F.greatest(F.lit(float(least_rate)), rate - drawn(move)))
+
+
+def document_rate(rows: DataFrame, weights: list[float], least_rate: float = 0.0, steps: int = 20, tolerance: float = 1e-3) -> Column:
     """How often to read each document, as an expression over `posteriors`, fitted to rows with n_tokens and posteriors.
 
     The expected tokens per domain then stand to each other as `weights`. The total is the smallest for which no domain
     as a whole is thinned out. Rates start at 1, move along the gradient of the squared deviations (each relative to
     its domain's tokens), and never fall below `least_rate`. Steps end once no domain is off by more than `tolerance`
-    of the total. Domains without tokens can't be raised.
+    of the total, or once a step brings the worst one hardly closer, as when `least_rate` keeps the weights out of
+    reach. Domains without tokens can't be raised.
     """
     domains = range(len(weights))
     tokens = [F.col("n_tokens") * F.col("posteriors")[k] for k in domains]
     own = [float(x or 0) for x in rows.agg(*(F.sum(t) for t in tokens)).first()]
     wanted = [w / (sum(weights) or 1.0) for w in weights]
     total = max((o / w for o, w in zip(own, wanted, strict=True) if w > 0), default=0.0)
-    rate, got = F.lit(1.0), own
+    rate, got, moves, before = F.lit(1.0), own, [], float("inf")
     for _ in range(steps):
         off = [g - w * total for g, w in zip(got, wanted, strict=True)]
-        if not total or max(abs(o) for o, n in zip(off, own, strict=True) if n) <= tolerance * total:
+        worst = max((abs(o) for o, n in zip(off, own, strict=True) if n), default=0.0)
+        if worst <= tolerance * total or worst > 0.98 * before:
             break
-        move = [o / n if n else 0.0 for o, n in zip(off, own, strict=True)]
-        rate = F.greatest(F.lit(float(least_rate)), rate - sum((F.col("posteriors")[k] * F.lit(move[k]) for k in domains), F.lit(0.0)))
+        before = worst
+        moves.append([o / n if n else 0.0 for o, n in zip(off, own, strict=True)])
+        rate = _rate_after(moves, least_rate)
         got = [float(x or 0) for x in rows.agg(*(F.sum(t * rate) for t in tokens)).first()]
     return rate
 
@@ -79,8 +88,8 @@ def document_rate(rows: DataFrame, weights: list[float], least_rate: float = 0.0
 def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least_rate: float = 0.0, fit_rows: int = 20_000, with_text: bool = True) -> DataFrame:
     """`docs` with n_tokens, posteriors (by domain), rate and copies; existing columns of these names are replaced.
 
-    `targets` gives each domain's weight; a target for a domain that the labelled table doesn't know is an error, a
-    domain without one gets weight 0. `copies` rounds the rate up or down at random, but the same way each time, so
+    `targets` gives each domain's weight; where the labelled table doesn't know a domain the others share its weight, a
+    domain without a target gets weight 0. `copies` rounds the rate up or down at random, but the same way each time, so
     that the copies of many documents add up to their rates. Null and empty texts have no tokens and take the rate of
     their posteriors. Repeated rows are rated each on their own; an empty table stays empty. `with_text` says whether
     the result has the text; it then classifies the documents again instead of storing them in between.
@@ -88,8 +97,6 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, flo
     checkpoint_root(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("n_tokens", "posteriors", "rate", "copies", "chance")]
     scored, domains = domain_posteriors(docs.select(kept), labelled, fit_rows)
-    if unknown := targets.keys() - set(domains):
-        raise ValueError(f"no labelled rows for {sorted(unknown)}")
     scored = scored.withColumn("chance", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30))
     if with_text:
         fitted = scored.select("n_tokens", "posteriors").checkpoint()

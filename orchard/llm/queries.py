@@ -54,10 +54,8 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixed_to_targets(docs: DataFrame, labels: DataFrame, least_rate: float = 0.0, with_text: bool = True) -> DataFrame:
-    """`docs` with rates for the standard mix, as far as the labels know its domains."""
-    labelled = labelled_domains(docs, labels)
-    known = {r[0] for r in labelled.select("domain").distinct().collect()}
-    return mixed_documents(docs, labelled, {d: w for d, w in MIX.items() if d in known}, least_rate, with_text=with_text)
+    """`docs` with rates for the standard mix."""
+    return mixed_documents(docs, labelled_domains(docs, labels), MIX, least_rate, with_text=with_text)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
