@@ -55,8 +55,13 @@ BUCKETS = 1 << 13
 def terms(text: Column) -> Column:
     """The lower-case words of a paragraph, numbers left out, and its word pairs."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+
+    def with_pairs(w: Column) -> Column:
+        after = F.slice(w, 2, F.size(w))
+        return F.concat(w, F.zip_with(F.slice(w, 1, F.size(after)), after, lambda a, b: F.concat_ws(" ", a, b)))
+
+    # As the only element of an array, the words are found once and not again for each mention.
+    return F.transform(F.array(words), with_pairs)[0]
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
