@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,6 @@ TEMPLATES = {
 }
 UNKNOWN = 0
 FAMILIES = sorted(TEMPLATES)
-BUCKETS = 1 << 13
 
 
 def terms(text: Column) -> Column:
@@ -83,7 +82,7 @@ def examples(spark: SparkSession, unknown: DataFrame) -> DataFrame:
 def licence_notices(docs: DataFrame, fit_rows: int = 5_000, false_share: float = 0.001, least_overlap: float = 0.6) -> DataFrame:
     """One row per document: doc_id, n_paragraphs, notices (array of paragraph, family, probability, overlap), families.
 
-    A logistic regression over hashed words and word pairs scores every paragraph. It learns from TEMPLATES and, as the
+    A logistic regression over the words and word pairs of TEMPLATES scores every paragraph. It learns from TEMPLATES and, as the
     unknown class, from the paragraphs without licence words in about `fit_rows` documents. A family counts from the
     probability that only `false_share` of those unknown paragraphs reach, and only if the paragraph holds at least
     `least_overlap` of the word pairs of one of the family's templates. Null and empty texts have no paragraphs,
@@ -96,9 +95,12 @@ def licence_notices(docs: DataFrame, fit_rows: int = 5_000, false_share: float =
     sample = paragraphs_of(rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)))
     unknown = sample.filter(~F.lower("line").rlike(r"licen[cs]|copyright|permission|redistribut")).select("line").checkpoint()
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
-    hashed = lambda df: hashing.transform(df.withColumn("terms", terms(F.col("line"))))
-    known = hashed(examples(spark, unknown)).select("label", "features").checkpoint()
+    templates = spark.createDataFrame([(f, t) for f in FAMILIES for t in TEMPLATES[f]], "family string, template string")
+    wanted = {r["family"]: r["sets"] for r in templates.groupBy("family").agg(F.collect_list(F.array_distinct(terms(F.col("template")))).alias("sets")).collect()}
+    vocabulary = sorted({term for sets in wanted.values() for one in sets for term in one})
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+    counted = lambda df: counting.transform(df.withColumn("terms", terms(F.col("line"))))
+    known = counted(examples(spark, unknown)).select("label", "features").checkpoint()
     model = LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial").fit(known)
 
     def scored(df: DataFrame) -> DataFrame:
@@ -107,10 +109,8 @@ def licence_notices(docs: DataFrame, fit_rows: int = 5_000, false_share: float =
         return out.withColumns({"probability": F.array_max("p"), "family": F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("p", F.array_max("p")).cast("int"))})
 
     level = scored(known.filter(F.col("label") == UNKNOWN)).agg(F.percentile("probability", F.lit(1 - false_share))).first()[0]
-    likely = scored(hashed(paragraphs_of(rows))).filter(F.col("probability") > max(level or 0.0, 0.5))
+    likely = scored(counted(paragraphs_of(rows))).filter(F.col("probability") > max(level or 0.0, 0.5))
 
-    templates = spark.createDataFrame([(f, t) for f in FAMILIES for t in TEMPLATES[f]], "family string, template string")
-    wanted = {r["family"]: r["sets"] for r in templates.groupBy("family").agg(F.collect_list(F.array_distinct(terms(F.col("template")))).alias("sets")).collect()}
     overlap = F.coalesce(
         *(
             F.when(F.col("family") == f, F.greatest(*shares) if len(shares) > 1 else shares[0])
