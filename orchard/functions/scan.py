@@ -88,27 +88,29 @@ def latest_before(
 
     ``value`` is an orderable scalar, typically a sequence number that the
     caller joins back on to fetch the chosen row. ``left_id`` must identify left
-    rows. Rows are cut into blocks of ``order``: candidates in the left row's
-    own block are joined directly, and earlier blocks are covered by a running
-    maximum over per-block maxima, so a key with a long history never meets
-    all of its rows at once.
+    rows. A row without ``key`` finds nothing. Both sides are laid in one
+    sequence, cut into blocks of ``order``: within a block a running maximum
+    reaches each left row, and earlier blocks are covered by a running maximum
+    over per-block maxima. The work is linear, however many rows a key has.
     """
-    if width is None:
-        lo_hi = left.select(F.col(order).alias("__o")).unionByName(right.select(F.col(order).alias("__o")))
-        width = block_width(lo_hi, "__o")
-    r = right.select(F.col(key).alias("__k"), F.col(order).alias("__ro"), F.col(value).alias("__v")).withColumn(
-        "__b", F.floor(F.col("__ro") / F.lit(width))
-    )
-    l = left.select(F.col(left_id).alias("__id"), F.col(key).alias("__k"), F.col(order).alias("__lo")).withColumn(
-        "__b", F.floor(F.col("__lo") / F.lit(width))
+    first, second = ("right", "left") if inclusive else ("left", "right")
+    side = {first: F.lit(0), second: F.lit(1)}  # which of two rows at the same moment comes first
+    moments = (
+        right.select(F.col(key).alias("__k"), F.col(order).alias("__o"), side["right"].alias("__side"), F.col(value).alias("__v"))
+        .withColumn("__id", F.lit(None).cast(left.schema[left_id].dataType))
+        .unionByName(
+            left.select(F.col(key).alias("__k"), F.col(order).alias("__o"), side["left"].alias("__side"), F.col(left_id).alias("__id")),
+            allowMissingColumns=True,
+        )
+        .filter(F.col("__k").isNotNull() & F.col("__o").isNotNull())
     )
-    before = (F.col("__ro") <= F.col("__lo")) if inclusive else (F.col("__ro") < F.col("__lo"))
-    same = l.join(r, ["__k", "__b"]).filter(before).groupBy("__id").agg(F.max("__v").alias("__same"))
-    per_block = r.groupBy("__k", "__b").agg(F.max("__v").alias("__bm"))
-    blocks = l.select("__k", "__b").distinct().join(per_block, ["__k", "__b"], "full")
+    if width is None:
+        width = block_width(moments, "__o")
+    moments = moments.withColumn("__b", F.floor(F.col("__o") / F.lit(width)))
+    so_far = Window.partitionBy("__k", "__b").orderBy("__o", "__side").rowsBetween(Window.unboundedPreceding, 0)
+    same = moments.withColumn("__same", F.max("__v").over(so_far)).filter(F.col("__id").isNotNull())
     prior = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = moments.groupBy("__k", "__b").agg(F.max("__v").alias("__bm"))
     prev = blocks.select("__k", "__b", F.max("__bm").over(prior).alias("__prev"))
-    found = l.join(prev, ["__k", "__b"], "left").join(same, "__id", "left").select(
-        "__id", F.greatest("__same", "__prev").alias(out)
-    )
+    found = same.join(prev, ["__k", "__b"]).select("__id", F.greatest("__same", "__prev").alias(out))
     return left.join(found, left[left_id] == found["__id"], "left").drop("__id")

@@ -31,8 +31,12 @@ from pyspark import cloudpickle
 
 from orchard.operators import checkout
 from orchard.operators.carts import explode_cart
+from orchard.session import checkpoint_root
 from orchard.sources.cartjson import parse_json_array
-from orchard.sources.tables import SCHEMAS, load_table, table_path
+from orchard.sources.tables import SCHEMAS, table_path
+
+#: Take what has arrived and stop; ``{"processingTime": "1 minute"}`` as a job's ``trigger`` keeps it running.
+CATCH_UP = {"availableNow": True}
 
 
 def read_log_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -54,15 +58,19 @@ def _batch_writer(out: str):
 
 # --- daily sales -------------------------------------------------------------
 
-def start_daily_sales(orders_stream: DataFrame, order_items: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_daily_sales(
+    orders_stream: DataFrame, order_items: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Running count, revenue and units per UTC day of the order stream.
 
-    Lines are a fixed table, summed per order once and joined to the stream;
-    orders without lines count with zero revenue and units.
+    Lines are a fixed table; their sums per order are saved before the stream
+    starts, so that no micro-batch reads the lines again. Orders without lines
+    count with zero revenue and units.
     """
+    checkpoint_root(order_items.sparkSession)
     per_order = order_items.groupBy("order_id").agg(
         F.sum(F.col("price_at_purchase") * F.col("quantity")).alias("__s"), F.sum("quantity").alias("__u")
-    )
+    ).checkpoint()
     daily = (
         orders_stream.select("order_id", F.to_date("created_at").alias("day"))
         .join(per_order, "order_id", "left")
@@ -77,7 +85,7 @@ def start_daily_sales(orders_stream: DataFrame, order_items: DataFrame, out: str
         daily.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(out))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -101,12 +109,18 @@ _STATE_SCHEMA = "seq long, cart string"
 
 def _cart_deltas(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per account: keep the cart of the highest-seq valid sync; emit what changed per product."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    best = rows["seq"].max()
     old_seq, old_cart = (state.get if state.exists else (-1, "{}"))
-    if best <= old_seq:
+    best, newest = old_seq, []
+    for rows in pdfs:  # piece by piece: only the lines of the newest sync stay in memory
+        top = rows["seq"].max()
+        if top > best:
+            best, newest = top, []
+        if top == best and best > old_seq:
+            newest.append(rows[rows["seq"] == best])
+    if not newest:
         return
-    new = rows[(rows["seq"] == best) & rows["product_id"].notna()].drop_duplicates(["seq", "pos"])
+    new = pd.concat(newest, ignore_index=True)
+    new = new[new["product_id"].notna()].drop_duplicates(["seq", "pos"])
     new_cart = new.groupby("product_id")["quantity"].sum().astype("int64").to_dict()
     old = {k: int(v) for k, v in json.loads(old_cart).items()}
     keys = set(old) | set(new_cart)
@@ -117,7 +131,9 @@ def _cart_deltas(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
         yield pd.DataFrame(deltas, columns=["product_id", "delta"])
 
 
-def start_cart_interest(events_stream: DataFrame, users: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_cart_interest(
+    events_stream: DataFrame, users: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Live units per product in customers' saved carts, from the cart sync stream.
 
     Valid syncs of customers (role from the fixed ``users`` table) are
@@ -149,7 +165,7 @@ def start_cart_interest(events_stream: DataFrame, users: DataFrame, out: str, ch
         totals.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(out))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -167,7 +183,7 @@ def final_cart_interest(spark: SparkSession, out: str) -> DataFrame:
 # --- checkout ------------------------------------------------------------------
 
 def start_checkout(
-    requests_stream: DataFrame, products: DataFrame, users: DataFrame, out: str, checkpoint: str
+    requests_stream: DataFrame, products: DataFrame, users: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decide checkout requests per micro-batch, carrying stock from batch to batch.
 
@@ -191,7 +207,7 @@ def start_checkout(
         requests_stream.dropDuplicates(["seq"])
         .writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -212,8 +228,3 @@ def closing_stock(spark: SparkSession, out: str) -> DataFrame:
     p = spark.read.parquet(f"{out}/products")
     last = p.agg(F.max("batch_id")).first()[0]
     return p.filter(F.col("batch_id") == last).drop("batch_id")
-
-
-def fixed_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A fixed input of a streaming job."""
-    return load_table(spark, base, name)
