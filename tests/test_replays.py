@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import duckdb
 import pytest
@@ -62,6 +63,14 @@ def test_device_carts_equal_replay(spark, folder):
     assert got == device_model(base)
 
 
+def units(line) -> int | None:
+    """The quantity of a valid cart line, else None."""
+    if not isinstance(line, dict) or not line.get("id") or isinstance(line.get("quantity"), bool | None):
+        return None
+    text = str(line["quantity"]).strip()
+    return int(float(text)) if re.fullmatch(r"[+]?\d+(\.0*)?", text) and float(text) >= 1 else None
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_assistant_basket_is_last_sync_made_by_call_time(spark, folder):
     base = data_dir(folder)
@@ -76,10 +85,6 @@ def test_assistant_basket_is_last_sync_made_by_call_time(spark, folder):
             continue
         mine = [x for x in syncs if x[2] == uid and x[1] <= ts]
         best = max(mine, key=lambda x: x[0])[3] if mine else []
-        want_len = 0
-        for e in best:
-            if isinstance(e, dict) and e.get("id") not in (None, "") and e.get("quantity") is not None:
-                want_len += 1
-        assert len(got[seq]) <= want_len
-        checked += 1
+        assert [e["quantity"] for e in got[seq]] == [units(e) for e in best if units(e)]
+        checked += bool(got[seq])
     assert checked > 0
