@@ -1,10 +1,10 @@
-"""Accounts, messages, nested orders and cleared carts on a few rows, with results worked out by hand."""
+"""Accounts, messages, orders, carts, catalogue and trends on a few rows, with results worked out by hand."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from orchard.operators import accounts, cart_changes, messages, orders
+from orchard.operators import accounts, cart_changes, catalogue, messages, orders, sales
 
 USERS = [(3, "ann", "customer"), (8, "bo", "owner")]
 
@@ -56,3 +56,25 @@ def test_cleared_accounts_lose_all_lines(spark):
     lines = spark.createDataFrame([(3, "p1"), (3, "p2"), (4, "p1")], "user_id long, product_id string")
     gone = spark.createDataFrame([(3,), (3,), (5,)], "user_id long")
     assert [tuple(r) for r in cart_changes.clear_carts(lines, gone).collect()] == [(4, "p1")]
+
+
+def test_created_products_replace_those_of_the_same_name(spark):
+    stock = [("p1", "Apple", "2.00", 4, False), ("p2", "Pear", "1.50", 5, True)]
+    products = spark.createDataFrame(stock, "product_id string, name string, price string, stock int, is_active boolean")
+    products = products.withColumn("price", F.col("price").cast("decimal(18,2)"))
+    typed = [
+        (1, 8, " APPLE ", "3", "9"), (2, 8, "Fig", "1.25", "6"), (3, 8, "fig\t", "1.75", "2"),
+        (4, 3, "Pear", "9", "9"), (5, 8, "Pear", "0", "9"),  # not an owner, no price
+    ]
+    changes = spark.createDataFrame([(s, u, "create", None, n, p, q) for s, u, n, p, q in typed], "seq long, user_id long, kind string, product_id string, name string, price string, stock string")
+    changes = changes.withColumn("ts", F.timestamp_seconds("seq"))
+    got = catalogue.upsert_products(products, changes, users(spark)).collect()
+    assert sorted((r.name.strip().lower(), str(r.price), r.stock, r.is_active) for r in got) == [
+        ("apple", "3.00", 9, True), ("fig", "1.75", 2, True), ("pear", "1.50", 5, True),
+    ]
+
+
+def test_trend_as_one_row_per_day(spark):
+    trend = spark.createDataFrame([("d1", "p1", 3), ("d1", "p2", 0), ("d2", "p1", 1), ("d2", "p2", 7)], "day string, product_id string, quantity_ordered long")
+    got = {r.day: r.units for r in sales.units_trend_pivot(trend).collect()}
+    assert got == {"d1": {"p1": 3, "p2": 0}, "d2": {"p1": 1, "p2": 7}}
