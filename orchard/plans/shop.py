@@ -18,7 +18,20 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators import accounts, assistant, cart_changes, carts, catalogue, checkout, messages, notices, orders, sales
+from orchard.operators import (
+    accounts,
+    assistant,
+    assistant_turns,
+    cart_changes,
+    cart_replay,
+    carts,
+    catalogue,
+    checkout,
+    messages,
+    notices,
+    orders,
+    sales,
+)
 from orchard.session import checkpoint_root, output_folder
 from orchard.sources.tables import Tables
 from orchard.sources.writers import write_json_lines, write_snapshot
@@ -335,6 +348,13 @@ def remove_from_carts(spark: SparkSession, base: str) -> DataFrame:
     return _write_carts(spark, "remove_from_carts", lines, notes)
 
 
+def cart_command_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Saved carts after every set, add, remove and clear command in order, with notes; written as a new cart table."""
+    t = _t(spark, base)
+    lines, notes = cart_replay.replay_commands(_lines(t), t.cart_commands, t.products)
+    return _write_carts(spark, "cart_command_replay", lines, notes)
+
+
 def _accepted_customers(spark: SparkSession, t: Tables) -> DataFrame:
     result = checkout.place_orders(t.checkout_requests, t.products, t.users)
     customers = t.users.filter(F.col("role") == "customer").select("user_id")
@@ -435,6 +455,17 @@ def parse_assistant_actions(spark: SparkSession, base: str) -> DataFrame:
     return assistant.parse_assistant_actions(_t(spark, base).assistant_calls)
 
 
+def assistant_turn_batch(spark: SparkSession, base: str) -> DataFrame:
+    """What every assistant answer leads to: replies (returned), carts and checkout requests, all written."""
+    t = _t(spark, base)
+    replies, lines, requests = assistant_turns.apply_assistant_actions(_lines(t), t.assistant_calls, t.products)
+    out = output_folder(spark, "assistant_turn_batch")
+    write_snapshot(lines, f"{out}/cart_lines")
+    write_snapshot(requests, f"{out}/checkout_requests.parquet")
+    write_snapshot(replies, f"{out}/replies")
+    return spark.read.parquet(f"{out}/replies")
+
+
 def build_assistant_context(spark: SparkSession, base: str) -> DataFrame:
     """Prompt context per assistant request; the shared catalogue block is written once."""
     t = _t(spark, base)
