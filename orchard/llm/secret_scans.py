@@ -84,7 +84,10 @@ def guesses_log10(value: str) -> float:
 
 
 def find_secrets(text: str, least_guesses_log10: float = 8.0) -> list[tuple[int, int, str]]:
-    """All (start, end, kind) of a text by start, then kind: assign, access, hex, guess. Ends are exclusive."""
+    """All (start, end, kind) of a text by start, then kind: assign, access, hex, guess. Ends are exclusive.
+
+    A value that goes on after the match of a pattern is judged as a whole; its guess span then overlaps the match.
+    """
     found, lower = [], text.lower()
     for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
         if kind == "assign" and not any(h in lower for h in ASSIGN_HINTS):
@@ -95,7 +98,7 @@ def find_secrets(text: str, least_guesses_log10: float = 8.0) -> list[tuple[int,
         for m in CONTEXTS.finditer(text):
             value = m[1].rstrip(".:!?)")
             start, end = m.start(1), m.start(1) + len(value)
-            if len(value) >= 6 and not any(a < end and start < b for a, b in known) and guesses_log10(value) >= least_guesses_log10:
+            if len(value) >= 6 and not any(a <= start and end <= b for a, b in known) and guesses_log10(value) >= least_guesses_log10:
                 found.append((start, len(PATTERNS), end, "guess"))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
