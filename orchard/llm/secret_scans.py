@@ -24,12 +24,17 @@ PATTERNS = {
 #: Lower-case strings one of which a text must hold before a slower pattern can match.
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 CONTEXT_HINTS = ("pass", "pwd", "credential", "secret", "login", "://")
-#: Where people write down passwords in other ways; group 1 is the value.
+#: A value goes to its closing quote on the same line, or else up to white space or the closing quote of a text around it.
+VALUE = r"""(?:"((?:\\.|[^"\\\n])++)"(?!\w)|'((?:\\.|[^'\\\n])++)'(?!\w)|`([^`\n]++)`(?!\w)|["'`]?((?:[^\s"'`]|["'`](?=\w))++))"""
+#: Where people write down passwords in other ways; the last group that matches is the value.
 CONTEXTS = re.compile(
-    r"""(?:\b(?:password|passwd|passphrase|pwd|passcode|credentials?|secret|login)\b(?:\x20+(?:is|was)\x20+|\x20*(?:->|=>|[:=])\x20*)["'`]?"""
-    r"""|[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:(?=[^\s@]{1,128}@))([^\s"'`@,;<>]{6,128})""",
-    re.IGNORECASE | re.ASCII,
+    r"""\b(?:password|passwd|passphrase|pwd|passcode|credentials?|secret|login)\b(?:\x20+(?:is|was)\x20+|\x20*(?:->|=>|[:=])\x20*)""" + VALUE,
+    re.IGNORECASE,
 )
+#: Passwords in addresses, up to the @; a number before a path is a port.
+ADDRESSES = re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*+:(?!\d*[/?#])([^\s@]++)(@?)", re.IGNORECASE)
+#: What may follow a value that has no quotes; passwords often end in an exclamation mark.
+TRAILING = ".,:;?)]}>\"'`"
 #: Frequent passwords and words inside passwords, most frequent first; the place in the list is the number of guesses.
 COMMON_WORDS = """password qwerty letmein admin welcome monkey dragon master login princess sunshine shadow football
 baseball iloveyou superman batman trustno hello freedom whatever secret test guest root user changeme default access
@@ -60,6 +65,14 @@ def guesses_log10(value: str) -> float:
         best[end] = min(best[end], best[start] + cost + (joint if start else 0))
 
     longest = max(map(len, COMMON_WORDS))
+    # Where the walk from each place ends, and the repeats of the unit there; from the back, each takes one comparison.
+    walks, repeats = [*range(1, n + 1)], {unit: [i + unit for i in range(n)] for unit in (1, 2, 3, 4)}
+    for i in reversed(range(n - 1)):
+        if plain[i : i + 2] in WALKS:
+            walks[i] = walks[i + 1]
+        for unit, ends in repeats.items():
+            if i + 2 * unit <= n and plain[i : i + unit] == plain[i + unit : i + 2 * unit]:
+                ends[i] = ends[i + unit]
     for i in range(n):
         best[i + 1] = min(best[i + 1], best[i] + 1)  # brute force goes on letter by letter
         for j in range(i + 3, min(n, i + longest) + 1):
@@ -69,16 +82,10 @@ def guesses_log10(value: str) -> float:
         if m := DATE.match(value, i):
             for end in {m.end(), i + 4} if value[i : i + 2] in ("19", "20") else {m.end()}:
                 offer(i, min(end, m.end()), math.log10(36_525 if end - i > 4 else 120))
-        j = i + 1
-        while j < n and plain[j - 1 : j + 1] in WALKS:
-            j += 1
-        if j - i >= 3:
+        if (j := walks[i]) - i >= 3:
             offer(i, j, math.log10(40 * (j - i)))
-        for unit in (1, 2, 3, 4):
-            j = i + unit
-            while plain[j : j + unit] == plain[i : i + unit] and j + unit <= n:
-                j += unit
-            if j - i >= max(3, 2 * unit):
+        for unit, ends in repeats.items():
+            if (j := ends[i]) - i >= max(3, 2 * unit):
                 offer(i, j, unit + math.log10((j - i) // unit))
     return best[n]
 
@@ -95,11 +102,13 @@ def find_secrets(text: str, least_guesses_log10: float = 8.0) -> list[tuple[int,
         found += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     if any(h in lower for h in CONTEXT_HINTS):
         known = [(start, end) for start, _, end, _ in found]
-        for m in CONTEXTS.finditer(text):
-            value = m[1].rstrip(".:!?)")
-            start, end = m.start(1), m.start(1) + len(value)
+        values = [(m.start(m.lastindex), m[4].rstrip(TRAILING) if m[4] else m[m.lastindex]) for m in CONTEXTS.finditer(text)]
+        values += [(m.start(1), m[1]) for m in ADDRESSES.finditer(text) if m[2]]
+        for start, value in values:
+            end = start + len(value)
             if len(value) >= 6 and not any(a <= start and end <= b for a, b in known) and guesses_log10(value) >= least_guesses_log10:
                 found.append((start, len(PATTERNS), end, "guess"))
+                known.append((start, end))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 

@@ -1,6 +1,8 @@
 """Which part of a text counts as the value of a credential. All credentials are made up for these tests."""
 
-from orchard.llm.secret_scans import _masked, find_secrets
+import time
+
+from orchard.llm.secret_scans import _masked, find_secrets, guesses_log10
 
 
 def masked(text):
@@ -12,3 +14,20 @@ def test_values_that_go_on_after_a_pattern_are_masked_whole():
     assert [(text[a:b], kind) for a, b, kind in find_secrets(text)] == [("password: Tr0ub4dor", "assign"), ("Tr0ub4dor&3xK9#qL2", "guess")]
     assert masked(text) == "* and more"
     assert [kind for _, _, kind in find_secrets("password: Tr0ub4dorx3xK9")] == ["assign"]
+
+
+def test_values_have_no_length_limit_and_may_hold_any_sign():
+    long = "xK9$mQ2vLp" * 3 + "".join(chr(33 + i * 37 % 90) for i in range(400)).translate(dict.fromkeys(map(ord, "\"'`@\\")))
+    assert masked(f"pwd is {long}zz now") == "pwd is * now"
+    assert masked(f"see https://ann:{long}@example.org/a") == "see https://ann:*@example.org/a"
+    assert masked("see redis://:xK9$mQ2vLp@cache and http://host:8080/path?to=ann@example.org") == "see redis://:*@cache and http://host:8080/path?to=ann@example.org"
+    assert masked("the login is k@9,Q;x<L>2vW, right") == "the login is *, right"
+    assert masked("""pwd="k@9 Q;x'L 2vW." {pwd:"k@9Q;xL2vW","a":"b"} pwd='k@9Q""") == """pwd="*" {pwd:"*","a":"b"} pwd='k@9Q"""
+    assert guesses_log10("P@ssw0rd") < 1 < guesses_log10("P#ssw0rd")
+
+
+def test_guesses_take_linear_time():
+    started = time.process_time()
+    assert guesses_log10("a" * 50_000) < 6 < guesses_log10("ab9" + "xk2q" * 10_000)
+    find_secrets("pwd:'a x://u:" * 20_000)
+    assert time.process_time() - started < 10
