@@ -23,12 +23,13 @@ PATTERNS = {
 }
 #: Lower-case strings one of which a text must hold before a slower pattern can match.
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api_key", "apikey")
-CONTEXT_HINTS = ("pass", "pwd", "credential", "secret", "login", "://")
+CONTEXT_HINTS = (*ASSIGN_HINTS, "pass", "pwd", "credential", "login", "://")
 #: A value goes to its closing quote on the same line, or else up to white space or the closing quote of a text around it.
 VALUE = r"""(?:"((?:\\.|[^"\\\n])++)"(?!\w)|'((?:\\.|[^'\\\n])++)'(?!\w)|`([^`\n]++)`(?!\w)|["'`]?((?:[^\s"'`]|["'`](?=\w))++))"""
-#: Where people write down passwords in other ways; the last group that matches is the value.
+#: Where people write down passwords in other ways, also after longer keys such as DB_PASSWORD; the last group that
+#: matches is the value.
 CONTEXTS = re.compile(
-    r"""\b(?:password|passwd|passphrase|pwd|passcode|credentials?|secret|login)\b(?:\x20+(?:is|was)\x20+|\x20*(?:->|=>|[:=])\x20*)""" + VALUE,
+    r"""(?:password|passwd|passphrase|pwd|passcode|credentials?|secret|login|token|api_?key)["'`]?(?:\x20+(?:is|was)\x20+|\x20*(?:->|=>|[:=])\x20*)""" + VALUE,
     re.IGNORECASE,
 )
 #: Passwords in addresses, up to the @; a number before a path is a port.

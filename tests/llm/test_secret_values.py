@@ -31,3 +31,9 @@ def test_guesses_take_linear_time():
     assert guesses_log10("a" * 50_000) < 6 < guesses_log10("ab9" + "xk2q" * 10_000)
     find_secrets("pwd:'a x://u:" * 20_000)
     assert time.process_time() - started < 10
+
+
+def test_keys_may_be_quoted_or_have_a_prefix():
+    for key in ('"password": ', "DB_PASSWORD=", "dbPassword = ", "token: ", "api_key: ", "'apikey': ", "MY_TOKEN=>", "secret is "):
+        assert masked(f"{key}ab$9Kq!xL2 and") == f"{key}* and"
+    assert masked('{"password": "ab$9Kq!xL2", "a": 1}') == '{"password": "*", "a": 1}'
