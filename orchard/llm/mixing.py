@@ -1,12 +1,13 @@
 """How often to read each document so that a corpus meets target weights per domain.
 
 Domains are soft: a classifier, fitted on a labelled table, gives each document a probability for each domain. Rates
-then come from a least-squares fit by projected gradient steps. A document's rate is a function of its probabilities
-and of the domains' deviations in all steps so far, so no step has to store rates: it only sums tokens per domain.
+then come from a least-squares fit by Newton steps. A document's rate is a function of its probabilities and of one
+number per domain, so no step has to store rates: it only sums tokens per domain and per pair of domains.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -52,37 +53,56 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, fit_rows: int = 20_0
     return scored.select(*rows.columns, vector_to_array("probability").alias("posteriors")), domains
 
 
-def _rate_after(moves: list[list[float]], least_rate: float) -> Column:
-    """The rate after all moves, which hold a number per domain. As they are data, every step runs the same code."""
-    drawn = lambda move: F.aggregate(F.zip_with("posteriors", move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(F.lit(moves), F.lit(1.0), lambda rate, move: F.greatest(F.lit(float(least_rate)), rate - drawn(move)))
-
-
-def document_rate(rows: DataFrame, weights: list[float], least_rate: float = 0.0, steps: int = 20, tolerance: float = 1e-3) -> Column:
+def document_rate(rows: DataFrame, weights: list[float], least_rate: float = 0.0, steps: int = 40, tolerance: float = 1e-4) -> Column:
     """How often to read each document, as an expression over `posteriors`, fitted to rows with n_tokens and posteriors.
 
     The expected tokens per domain then stand to each other as `weights`. The total is the smallest for which no domain
-    as a whole is thinned out. Rates start at 1, move along the gradient of the squared deviations (each relative to
-    its domain's tokens), and never fall below `least_rate`. Steps end once no domain is off by more than `tolerance`
-    of the total, or once a step brings the worst one hardly closer, as when `least_rate` keeps the weights out of
-    reach. Domains without tokens can't be raised.
+    as a whole is thinned out. Of all rates that meet this and don't fall below `least_rate` the ones nearest to 1 are
+    taken; if `least_rate` keeps the weights out of reach, those with the least squared deviations (each relative to its
+    domain's tokens). They are max(least_rate, 1 - posteriors * prices) with a price per domain, found by Newton steps
+    on a convex function until its gradient is under `tolerance` of the total. Domains without tokens can't be raised.
     """
     domains = range(len(weights))
-    tokens = [F.col("n_tokens") * F.col("posteriors")[k] for k in domains]
-    own = [float(x or 0) for x in rows.agg(*(F.sum(t) for t in tokens)).first()]
-    wanted = [w / (sum(weights) or 1.0) for w in weights]
+    pairs = [(j, k) for j in domains for k in domains if j <= k]
+    own = np.array([float(x or 0) for x in rows.agg(*(F.sum(F.col("n_tokens") * F.col("posteriors")[k]) for k in domains)).first()])
+    wanted = np.array(weights, float) / (sum(weights) or 1.0)
     total = max((o / w for o, w in zip(own, wanted, strict=True) if w > 0), default=0.0)
-    rate, got, moves, before = F.lit(1.0), own, [], float("inf")
+    goal = np.where(own > 0, wanted * total, 0.0)
+    soft = 1e-8 * own  # lets goals out of reach be missed
+    least = F.lit(float(least_rate))
+
+    def free_rate(prices: np.ndarray) -> Column:
+        # As the prices are data, every step runs the same code.
+        return F.aggregate(F.zip_with("posteriors", F.lit([float(x) for x in prices]), lambda p, x: p * x), F.lit(1.0), lambda a, b: a - b)
+
+    def measured(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The function's value, its downward gradient and its second derivatives, in one pass."""
+        at = rows.select("n_tokens", "posteriors", free_rate(prices).alias("free"))
+        p, free = F.col("posteriors"), F.col("free")
+        value = F.when(free > least, free * free / 2).otherwise(least * free - least * least / 2)
+        moving = F.when(free >= least, F.col("n_tokens")).otherwise(0)
+        sums = [F.sum(F.col("n_tokens") * value)] + [F.sum(F.col("n_tokens") * p[k] * F.greatest(least, free)) for k in domains] + [F.sum(moving * p[j] * p[k]) for j, k in pairs]
+        first, *others = (float(x or 0) for x in at.agg(*sums).first())
+        curve = np.diag(np.where(own > 0, soft, 1.0))
+        for (j, k), x in zip(pairs, others[len(weights) :], strict=True):
+            curve[j, k] += x
+            curve[k, j] += x if j != k else 0
+        return first + goal @ prices + soft @ prices**2 / 2, np.array(others[: len(weights)]) - goal - soft * prices, curve
+
+    prices = np.zeros(len(weights))
+    value, down, curve = measured(prices)
+    move, length = np.linalg.solve(curve, down), 1.0
     for _ in range(steps):
-        off = [g - w * total for g, w in zip(got, wanted, strict=True)]
-        worst = max((abs(o) for o, n in zip(off, own, strict=True) if n), default=0.0)
-        if worst <= tolerance * total or worst > 0.98 * before:
+        if np.abs(down).max() <= tolerance * total:
             break
-        before = worst
-        moves.append([o / n if n else 0.0 for o, n in zip(off, own, strict=True)])
-        rate = _rate_after(moves, least_rate)
-        got = [float(x or 0) for x in rows.agg(*(F.sum(t * rate) for t in tokens)).first()]
-    return rate
+        new = measured(prices + length * move)
+        if new[0] <= value - 1e-4 * length * (down @ move) or np.abs(new[1]).max() <= tolerance * total:
+            prices = prices + length * move
+            value, down, curve = new
+            move, length = np.linalg.solve(curve, down), 1.0
+        else:
+            length /= 2
+    return F.greatest(least, free_rate(prices))
 
 
 def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least_rate: float = 0.0, fit_rows: int = 20_000, with_text: bool = True) -> DataFrame:

@@ -38,3 +38,13 @@ def test_rates_equal_the_exact_solution_for_sure_domains(spark):
     assert [r[0] for r in got[:2]] == pytest.approx([1.0, 3.0])
     least = rows.select(document_rate(rows, [1.0, 0.0], least_rate=0.5)).collect()
     assert [r[0] for r in least[:2]] == pytest.approx([1.0, 0.5])
+
+
+def test_overlapping_domains_reach_weights_at_the_edge_of_what_can_be_met(spark):
+    rows = spark.createDataFrame([(100, [0.55, 0.45]), (100, [0.45, 0.55])], "n_tokens long, posteriors array<double>")
+    got = [r[0] for r in rows.select(document_rate(rows, [0.55, 0.45])).collect()]
+    assert got == pytest.approx([2.222, 0.0], abs=0.01)
+    rows = spark.createDataFrame([(50 + i, [0.3 + i / 250, 0.5 - i / 250, 0.2]) for i in range(100)], "n_tokens long, posteriors array<double>")
+    rate = document_rate(rows, [0.6, 0.2, 0.2])
+    sums = rows.agg(*(F.sum(F.col("n_tokens") * F.col("posteriors")[k] * rate) for k in range(3))).first()
+    assert [s / sum(sums) for s in sums] == pytest.approx([0.6, 0.2, 0.2], abs=0.001)
