@@ -13,6 +13,7 @@ from orchard.llm.mixing import mixed_documents
 from orchard.llm.repeats import without_repeats
 from orchard.llm.secret_scans import secret_digests, secret_spans
 from orchard.llm.simhash import near_duplicate_groups
+from orchard.llm.similar_sets import similar_groups
 from orchard.llm.token_counts import token_counts
 from orchard.llm.top_matches import quantized, top_matches
 from orchard.llm.toxicity import in_fold, toxicity_scores
@@ -30,6 +31,11 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicate_groups(table(spark, tables, "documents"))
 
 
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return similar_groups(table(spark, tables, "documents"))
+
+
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score of every document; a fifth of the documents, by a checksum of the id, is never learned from."""
     labels = table(spark, tables, "labels").filter(~in_fold("doc_id"))
