@@ -9,6 +9,8 @@ Documents are kept apart from those they can't be similar to in two steps, and o
 2. What is left are keys that still hold several groups. There the sets of the smaller group are queries for the larger
    one. Each group stores the union of its shingles, in blocks of bounded size: a query that has too few of its shingles
    in the union can't be similar to anything in the block. Only blocks that pass are opened, set by set.
+
+Words, shingles and whole sets stand for themselves as 64-bit hashes; equal sets are one node of the graph of links.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.functions.joins import bounded_broadcast
 from orchard.llm.components import connected_components
 from orchard.llm.textarrays import BASE, RangeHash, chunks, mixed
 from orchard.session import checkpoint_root
@@ -27,6 +30,8 @@ from orchard.session import checkpoint_root
 CHUNK_BYTES = 2 << 20
 #: Sets whose union is stored together.
 BLOCK = 64
+#: Ids of texts that are broadcast at most, to pick those texts.
+PICKED = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -108,19 +113,19 @@ def _lists(values: np.ndarray, begins: np.ndarray) -> pa.Array:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int | None) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n, a, b, values) per row: the size of its set, a digest in two numbers, and its keys or, without `percent`, its shingles."""
+    """(doc_id, n, node, values) per row: the size and the hash of its set, and its keys or, without `percent`, its shingles."""
     for batch in batches:
         for rows, data, offsets in chunks(batch, "text", CHUNK_BYTES):
             shingles, begins = shingle_sets(*word_hashes(data, offsets), size)
-            sums = [np.r_[np.uint64(0), np.cumsum(mixed(shingles ^ np.uint64(salt)))] for salt in (1, 2)]
-            a, b = (mixed(s[begins[1:]] - s[begins[:-1]]).view(np.int64) for s in sums)
+            sums = np.r_[np.uint64(0), np.cumsum(mixed(shingles ^ BASE))]
+            node = mixed(sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)
             if percent is not None:
                 row, keys = part_keys(shingles, begins, percent)
                 values = _lists(keys[np.argsort(row, kind="stable")], np.searchsorted(np.sort(row), np.arange(len(begins))))
             else:
                 values = _lists(shingles, begins)
-            columns = [batch.column("doc_id").slice(rows.start, rows.stop - rows.start), *map(pa.array, (np.diff(begins), a, b)), values]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "a", "b", "values"])
+            columns = [batch.column("doc_id").slice(rows.start, rows.stop - rows.start), pa.array(np.diff(begins)), pa.array(node), values]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "node", "values"])
 
 
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -134,23 +139,20 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     """
     checkpoint_root(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"doc_id {kind}, n long, a long, b long, values array<long>"
+    shape = f"doc_id {kind}, n long, node long, values array<long>"
     texts = docs.select("doc_id", "text")
-    sets = texts.mapInArrow(lambda rows: _sets(rows, size, percent), shape).select("*", F.monotonically_increasing_id().alias("row")).checkpoint()
+    sets = texts.mapInArrow(lambda rows: _sets(rows, size, percent), shape).checkpoint()
 
-    # Equal sets are one node, named after one of its rows.
-    nodes = sets.filter("n > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.min("doc_id").alias("smallest"), F.count("*").alias("times"))
-    nodes = nodes.checkpoint()
-    copies = sets.join(nodes.filter("times > 1"), ["a", "b"]).filter("row != node").select("row")
-    keys = sets.join(copies, "row", "left_anti").select(F.col("row").alias("node"), F.explode("values").alias("key"))
+    keys = sets.select("node", F.explode("values").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high").select("key", "low")
-    held = keys.join(shared, "key").checkpoint()
+    held = keys.join(shared, "key").distinct().checkpoint()
 
-    wanted = held.select("node").distinct()
-    ids = sets.join(wanted, F.col("row") == F.col("node")).select("node", "doc_id", "a", "b").checkpoint()
-    named = ids.select(F.col("doc_id").alias("id")).distinct()
-    bags = texts.join(named, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(lambda rows: _sets(rows, size, None), shape)
-    bags = bags.join(ids.select("node", "a", "b"), ["a", "b"]).dropDuplicates(["node"]).select("node", "n", F.col("values").alias("bag")).checkpoint()
+    wanted = held.select("node").distinct().checkpoint()
+    ids = sets.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("id")).checkpoint()
+    # Few of all texts are looked at again, so they are best picked where they are.
+    picked = texts.join(bounded_broadcast(ids.select("id").distinct(), PICKED), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    bags = picked.mapInArrow(lambda rows: _sets(rows, size, None), shape).join(wanted, "node").dropDuplicates(["node"])
+    bags = bags.select("node", "n", F.col("values").alias("bag")).checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes whose sets are similar enough."""
@@ -160,24 +162,25 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     close = similar(held.filter("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct())
     groups = connected_components(close).withColumnRenamed("component", "group").checkpoint()
-    placed = held.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
-    unsettled = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
-    placed = placed.join(unsettled, "key").checkpoint()
-    members = ids.select("node").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
+    members = wanted.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    asked = placed.join(sizes, "group")
-    there = asked.groupBy("key", "group").agg(F.first("members").alias("members")).withColumnsRenamed({"group": "other", "members": "others"})
+    placed = held.select("key", "node").join(members, "node")
+    unsettled = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
+    asked = placed.join(unsettled, "key").join(sizes, "group").checkpoint()
+    there = asked.select("key", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
     smaller = F.struct("members", "group") < F.struct("others", "other")
     queries = asked.join(there, "key").filter(smaller).select("node", "other").distinct().checkpoint()
 
-    opened = members.join(queries.select(F.col("other").alias("group")).distinct(), "group").join(bags, "node")
-    opened = opened.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK)))
-    unions = opened.groupBy("group", "block").agg(F.array_distinct(F.flatten(F.collect_list("bag"))).alias("union"))
+    opened = members.join(queries.select(F.col("other").alias("group")).distinct(), "group").join(sizes, "group")
+    opened = opened.select("node", "group", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK)).alias("block"))
+    unions = opened.join(bags, "node").groupBy("group", "block").agg(F.array_distinct(F.flatten(F.collect_list("bag"))).alias("union"))
     bounded = queries.join(bags, "node").join(unions, F.col("other") == F.col("group"))
     bounded = bounded.filter(100 * F.size(F.array_intersect("bag", "union")) >= percent * F.col("n")).select(F.col("node").alias("a"), "group", "block")
-    across = similar(bounded.join(opened.select("group", "block", F.col("node").alias("b")), ["group", "block"]).select("a", "b"))
+    across = similar(bounded.join(opened.withColumnRenamed("node", "b"), ["group", "block"]).select("a", "b"))
 
     whole = connected_components(groups.filter("node != group").select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(across))
-    named = nodes.join(whole, "node", "left").select("a", "b", F.coalesce("component", "node").alias("component"), "smallest")
-    named = named.join(named.groupBy("component").agg(F.min("smallest").alias("component_id")), "component").select("a", "b", "component_id")
-    return sets.join(named, ["a", "b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = sets.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("smallest")).join(whole, "node", "left")
+    named = named.select("node", F.coalesce("component", "node").alias("component"), "smallest")
+    named = named.join(named.groupBy("component").agg(F.min("smallest").alias("component_id")), "component").select("node", "component_id")
+    group = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return sets.select("doc_id", "n", "node").join(named, "node", "left").select("doc_id", F.col("n").alias("n_shingles"), group.alias("component_id"))
