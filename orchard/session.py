@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +55,26 @@ def output_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder; nothing is ever overwritten."""
     root = spark.conf.get("orchard.output.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Delete the shuffle files of each step of ``operator(df, ...)`` once the step has written its checkpoint.
+
+    Spark otherwise keeps them until the driver happens to collect garbage, and an operator of many steps fills the
+    executors' disks with data that nothing reads again. The caller's setting is back before the result is returned.
+    """
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = df.sparkSession.conf
+        before = conf.get(CLEANUP)
+        conf.set(CLEANUP, "true")
+        try:
+            return operator(df, *args, **kwargs)
+        finally:
+            conf.set(CLEANUP, before)
+
+    return run
