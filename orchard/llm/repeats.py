@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orchard.functions.ranking import number_rows
 from orchard.llm.suffix_arrays import suffix_array
 from orchard.llm.textarrays import RangeHash, chunks
-from orchard.session import checkpoint_root
+from orchard.session import checkpoint_root, frees_shuffles
 
 GRAM = 32
 CHUNK_BYTES = 1 << 18
@@ -213,6 +213,7 @@ def _cut(text: bytes, spans: list[dict]) -> tuple[int, int, int, str, bytes]:
     return len(text), removed, runs, hashlib.sha256(rest).hexdigest(), rest
 
 
+@frees_shuffles
 def without_repeats(docs: DataFrame, length: int = 100, with_text: bool = False) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and `kept` (binary) if `with_text`.
 

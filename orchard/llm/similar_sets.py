@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orchard.functions.joins import bounded_broadcast
 from orchard.llm.components import connected_components
 from orchard.llm.textarrays import BASE, RangeHash, chunks, mixed
-from orchard.session import checkpoint_root
+from orchard.session import checkpoint_root, frees_shuffles
 
 CHUNK_BYTES = 2 << 20
 #: Sets whose union is stored together.
@@ -128,6 +128,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int | None) ->
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "node", "values"])
 
 
+@frees_shuffles
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """One row per document: doc_id, n_shingles (its distinct shingles of `size` words), component_id.
 

@@ -21,10 +21,15 @@ SHARD, BLOCK = 8192, 4096
 PROBED = 8
 
 
-def best_of_shard(vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own: int, k: int, most: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def postings(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each term the vectors that hold it with a negative number, and those with a positive one."""
+    return [(np.flatnonzero(column < 0), np.flatnonzero(column > 0)) for column in np.ascontiguousarray(vectors.T)]
+
+
+def best_of_shard(vectors: np.ndarray, lists: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own: int, k: int, most: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(places, scores) of the k best vectors for a query, all that tie with the last included; `own` takes no part.
 
-    `most` and `least` are the extremes of each component over the shard, with 0 among them.
+    `lists` are the vectors' postings, `most` and `least` are the extremes of each component over the shard, with 0 among them.
     """
     bounds = np.maximum(query * most, query * least)
     terms = np.argsort(-bounds, kind="stable")
@@ -39,10 +44,8 @@ def best_of_shard(vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, query:
     essential, others = terms[:n_essential], terms[n_essential:]
     if n_essential < len(terms) or floor > 0:
         listed = np.zeros(len(vectors), bool)
-        for t in essential:
-            listed |= vectors[:, t] * query[t] > 0
-            if listed.all():
-                break
+        for t in essential[query[essential] != 0]:
+            listed[lists[t][int(query[t] > 0)]] = True
         at = np.flatnonzero(listed & (rows != own))
     else:
         at = np.flatnonzero(rows != own)
@@ -62,11 +65,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     `vectors` has vec_id and `terms`, an array of whole numbers; `is_query` is a condition on vec_id. The score is the
     inner product, a shorter vector counting as filled up with zeros; ties go to the smaller vec_id. Rows whose terms
-    are null, empty or hold a null take no part. Rows with equal ids are different rows and can find each other. With
+    are null, empty or hold a null take no part, nor do rows without vec_id. Rows with equal ids are different rows and can find each other. With
     fewer than k other rows all are returned; other columns are ignored.
     """
     checkpoint_root(vectors.sparkSession)
-    usable = vectors.filter(F.size("terms") > 0).filter(~F.exists("terms", lambda t: t.isNull()))
+    usable = vectors.filter("vec_id is not null and size(terms) > 0").filter(~F.exists("terms", lambda t: t.isNull()))
     rows = usable.select("vec_id", F.col("terms").cast("array<long>").alias("terms"), F.monotonically_increasing_id().alias("row")).checkpoint()
     n, width, largest = rows.agg(F.count("*"), F.max(F.size("terms")), F.max(F.greatest(F.array_max("terms"), -F.array_min("terms")))).first()
     queries = rows.filter(is_query)
@@ -76,7 +79,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     spread = lambda parts: F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     asked = queries.withColumn("block", spread(n_blocks)).select("*", every(n_shards).alias("shard"))
-    held = rows.withColumn("shard", spread(n_shards)).select("*", every(n_blocks).alias("block"))
+    # Both sides come from one table: new names keep Spark from mistaking one side's columns for the other's.
+    held = rows.select(*(F.col(c).alias(c) for c in rows.columns)).withColumn("shard", spread(n_shards)).select("*", every(n_blocks).alias("block"))
 
     def matrix(table: pa.Table) -> np.ndarray:
         terms = table.column("terms").combine_chunks()
@@ -90,9 +94,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         if left.num_rows and right.num_rows:
             ids, own_rows = right.column("vec_id").to_numpy(), right.column("row").to_numpy()
             shard, wanted = matrix(right), matrix(left)
+            lists = postings(shard)
             most, least = np.maximum(shard.max(axis=0), 0), np.minimum(shard.min(axis=0), 0)
             for query_id, row, query in zip(left.column("vec_id").to_pylist(), left.column("row").to_pylist(), wanted, strict=True):
-                at, scores = best_of_shard(shard, ids, own_rows, query, row, k, most, least)
+                at, scores = best_of_shard(shard, lists, ids, own_rows, query, row, k, most, least)
                 for column, values in zip(found, ([query_id] * len(at), [row] * len(at), ids[at], scores.astype(np.int64)), strict=True):
                     column.extend(values)
         return pa.table([pa.array(c, pa.int64()) for c in found], names=["query_id", "row", "vec_id", "score"])

@@ -24,9 +24,11 @@ def test_matches_equal_all_pairs(spark, monkeypatch):
     rows = [(i, [pick.randrange(-9, 10) for _ in range(12)]) for i in range(200)]
     rows += [(200 + i, [pick.choice((0, 0, 0, 5, 90)) for _ in range(12)]) for i in range(100)]
     rows += [(300 + i, [-pick.randrange(90)] * 7) for i in range(30)] + [rows[5], (5, [1]), (400, [0] * 12)]
-    df = spark.createDataFrame([(*r, 1) for r in rows] + [(1000, None, 1), (1005, [], 1), (1010, [1, None], 1)], "vec_id long, terms array<int>, row int")
+    df = spark.createDataFrame([(*r, 1) for r in rows] + [(1000, None, 1), (1005, [], 1), (1010, [1, None], 1), (None, [90] * 12, 1)], "vec_id long, terms array<int>, row int")
     for k in (3, 10):
-        assert sorted(map(tuple, top_matches(df, F.col("vec_id") % 5 == 0, k).collect())) == expected(rows, k)
+        matches = top_matches(df, F.col("vec_id") % 5 == 0, k)
+        assert sorted(map(tuple, matches.collect())) == expected(rows, k)
+        assert matches.count() == len(expected(rows, k))  # a plan that needs none of the columns
 
 
 def test_few_rows_and_broken_components(spark):
