@@ -70,7 +70,7 @@ def frees_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFram
     @wraps(operator)
     def run(df: DataFrame, *args, **kwargs) -> DataFrame:
         conf = df.sparkSession.conf
-        before = conf.get(CLEANUP)
+        before = conf.get(CLEANUP, "false")
         conf.set(CLEANUP, "true")
         try:
             return operator(df, *args, **kwargs)
