@@ -6,9 +6,9 @@ Documents are kept apart from those they can't be similar to in two steps, and o
    that are similar enough agree on at least one whole part, so the hash of each part is a key, and similar sets always
    meet under one. The first set of every key is compared with the others there. That links most copies, and splits the
    documents into groups of similar ones.
-2. What is left are keys that still hold several groups. There the sets of the smaller group are queries for the larger
-   one. Each group stores the union of its shingles, in blocks of bounded size: a query that has too few of its shingles
-   in the union can't be similar to anything in the block. Only blocks that pass are opened, set by set.
+2. What is left are keys that still hold several groups. The sets there are dealt into blocks of similar ones, of bounded
+   size, and each set is a query for the blocks it meets under its keys. A block knows the union of its shingles: a query
+   that has too few of its own in the union can't be similar to anything in the block. Only blocks that pass are opened.
 
 Words, shingles and whole sets stand for themselves as 64-bit hashes; equal sets are one node of the graph of links.
 """
@@ -28,8 +28,8 @@ from orchard.llm.textarrays import BASE, RangeHash, chunks, mixed
 from orchard.session import checkpoint_root, frees_shuffles
 
 CHUNK_BYTES = 2 << 20
-#: Sets whose union is stored together.
-BLOCK = 64
+#: Shingles of sets whose union is stored together, about.
+BLOCK = 100_000
 #: Ids of texts that are broadcast at most, to pick those texts.
 PICKED = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
@@ -128,6 +128,54 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int | None) ->
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "node", "values"])
 
 
+def links_between(queries: list[dict], stored: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Links (node, node) between sets of different groups that join all groups which similar sets connect.
+
+    The union of the stored sets tells how many of a query's shingles they can share at most; if these are too few,
+    none of them is looked at.
+    """
+    sizes = np.array([len(s["bag"]) for s in stored])
+    shingles, owner = np.concatenate([s["bag"] for s in stored]), np.repeat(np.arange(len(stored)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    union, first = np.unique(shingles, return_index=True)
+    first = np.r_[first, len(shingles)]
+    numbers: dict[int, int] = {}
+    group = np.array([numbers.setdefault(s["group"], len(numbers)) for s in stored])
+    for query in queries:
+        bag = np.asarray(query["bag"])
+        at = np.searchsorted(union, bag)
+        at = at[union[np.minimum(at, len(union) - 1)] == bag]
+        if 100 * len(at) < percent * len(bag):
+            continue
+        times = first[at + 1] - first[at]
+        places = np.repeat(first[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        both = np.bincount(owner[places], minlength=len(stored))
+        own = numbers.setdefault(query["group"], len(numbers))
+        for i in np.flatnonzero((100 * both >= percent * (sizes + len(bag) - both)) & (group != own)).tolist():
+            if group[i] != own:  # from here on one group
+                yield query["node"], stored[i]["node"]
+                for name, number in numbers.items():
+                    if number == group[i] and number != own:
+                        numbers[name] = own
+                group[group == group[i]] = own
+
+
+def _open(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            sides = [_members(batch.column(c)[i]) for c in ("sets", "others")]
+            links = list(links_between(*sides, percent))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*links, strict=True)) or [[], []])], ["a", "b"])
+
+
+def _members(sets: pa.ListScalar) -> list[dict]:
+    """The sets of a block, their shingles as arrays."""
+    values = sets.values
+    node, group, bag = (values.field(c) for c in ("node", "group", "bag"))
+    return [{"node": n, "group": g, "bag": b.values.to_numpy()} for n, g, b in zip(node.to_pylist(), group.to_pylist(), bag, strict=True)]
+
+
 @frees_shuffles
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """One row per document: doc_id, n_shingles (its distinct shingles of `size` words), component_id.
@@ -164,20 +212,20 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     close = similar(held.filter("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct())
     groups = connected_components(close).withColumnRenamed("component", "group").checkpoint()
     members = wanted.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    placed = held.select("key", "node").join(members, "node")
+    placed = held.join(members, "node")
     unsettled = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
-    asked = placed.join(unsettled, "key").join(sizes, "group").checkpoint()
-    there = asked.select("key", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
-    smaller = F.struct("members", "group") < F.struct("others", "other")
-    queries = asked.join(there, "key").filter(smaller).select("node", "other").distinct().checkpoint()
-
-    opened = members.join(queries.select(F.col("other").alias("group")).distinct(), "group").join(sizes, "group")
-    opened = opened.select("node", "group", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK)).alias("block"))
-    unions = opened.join(bags, "node").groupBy("group", "block").agg(F.array_distinct(F.flatten(F.collect_list("bag"))).alias("union"))
-    bounded = queries.join(bags, "node").join(unions, F.col("other") == F.col("group"))
-    bounded = bounded.filter(100 * F.size(F.array_intersect("bag", "union")) >= percent * F.col("n")).select(F.col("node").alias("a"), "group", "block")
-    across = similar(bounded.join(opened.withColumnRenamed("node", "b"), ["group", "block"]).select("a", "b"))
+    asked = placed.join(unsettled, "key").checkpoint()
+
+    # Sets that meet under the same keys mostly know the same smallest node, which puts them into the same blocks.
+    near = asked.groupBy("node", "group").agg(F.min("low").alias("near")).join(bags, "node")
+    shingles = near.groupBy("near").agg(F.sum("n").alias("shingles"))
+    block = F.xxhash64("near", F.pmod(F.xxhash64("node"), F.ceil(F.col("shingles") / BLOCK)))
+    near = near.join(shingles, "near").select("node", "group", "bag", block.alias("block")).checkpoint()
+    blocks = near.groupBy("block").agg(F.collect_list(F.struct("node", "group", "bag")).alias("sets"))
+    meeting = asked.select("key", "node").join(near.select("node", "block"), "node").select("key", "block").distinct()
+    meeting = meeting.join(meeting.withColumnRenamed("block", "other"), "key").filter("block <= other").select("block", "other").distinct()
+    pairs = meeting.join(blocks, "block").join(blocks.select(F.col("block").alias("other"), F.col("sets").alias("others")), "other")
+    across = pairs.select("sets", "others").mapInArrow(lambda rows: _open(rows, percent), "a long, b long")
 
     whole = connected_components(groups.filter("node != group").select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(across))
     named = sets.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("smallest")).join(whole, "node", "left")
