@@ -143,15 +143,11 @@ def new_product_id(seq: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def apply_catalogue_changes(products: DataFrame, changes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply create, update and delete commands as if one at a time by ``seq``.
+def resolve_changes(products: DataFrame, changes: DataFrame, users: DataFrame) -> DataFrame:
+    """Owner commands with the ``reason`` of a rejection, else the product they change as ``target_id``.
 
-    Returns ``(new_products, outcomes)``; outcomes have ``seq, kind, status,
-    reason, product_id``. Rules: a non-owner is ``forbidden``; create and
-    update need valid fields (``invalid``); update and delete of an unknown
-    id are ``not_found``. Create upserts by trimmed lower-cased name (lowest
-    id among several, active or not); update overwrites name (untrimmed),
-    price and stock; delete deactivates.
+    ``inserts`` marks the create that adds its product. Where several products have a create's name, the lowest id is
+    taken, and products that the log itself has added come last.
     """
     cmds = _prepared(changes.filter(F.col("kind").isin("create", "update", "delete")), users)
     known = products.select(F.col("product_id").alias("__known"))
@@ -188,29 +184,38 @@ def apply_catalogue_changes(products: DataFrame, changes: DataFrame, users: Data
         "seq",
         F.when(F.col("seq") == F.col("insert_seq"), new_product_id(F.col("seq")))
         .when(F.col("insert_seq").isNotNull() & (F.col("seq") > F.col("insert_seq")),
-              F.least(F.col("existing_id"), new_product_id(F.col("insert_seq"))))
+              F.coalesce(F.col("existing_id"), new_product_id(F.col("insert_seq"))))
         .otherwise(F.col("existing_id")).alias("target_id"),
         (F.col("seq") == F.col("insert_seq")).alias("inserts"),
     )
-    resolved = cmds.join(matched, "seq", "left").withColumn(
+    return cmds.join(matched, "seq", "left").withColumn(
         "target_id", F.when(F.col("kind") == "create", F.col("target_id")).otherwise(F.col("product_id"))
     )
 
-    outcomes = resolved.select(
+
+def change_outcomes(resolved: DataFrame) -> DataFrame:
+    """``seq, kind, status, reason, product_id`` of each resolved command."""
+    return resolved.select(
         "seq", "kind",
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
         "reason",
         F.when(F.col("reason").isNull(), F.col("target_id")).otherwise(F.col("product_id")).alias("product_id"),
     )
 
-    ok = resolved.filter(F.col("reason").isNull())
-    writes = ok.filter(F.col("kind") != "delete").select(
+
+def product_writes(resolved: DataFrame) -> DataFrame:
+    """``product_id, seq, name, price, stock`` of every accepted create and update."""
+    return resolved.filter(F.col("reason").isNull() & (F.col("kind") != "delete")).select(
         F.col("target_id").alias("product_id"), "seq",
-        F.struct(
-            F.when(F.col("kind") == "create", F.col("trimmed_name")).otherwise(F.col("raw_name")).alias("name"),
-            F.col("new_price").alias("price"), F.col("new_stock").alias("stock"),
-        ).alias("w"),
+        F.when(F.col("kind") == "create", F.col("trimmed_name")).otherwise(F.col("raw_name")).alias("name"),
+        F.col("new_price").alias("price"), F.col("new_stock").alias("stock"),
     )
+
+
+def changed_products(products: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The catalogue after all resolved commands: last write and last activation of each product."""
+    ok = resolved.filter(F.col("reason").isNull())
+    writes = product_writes(resolved).select("product_id", "seq", F.struct("name", "price", "stock").alias("w"))
     flags = ok.filter(F.col("kind") != "update").select(
         F.col("target_id").alias("product_id"), "seq", (F.col("kind") == "create").alias("f")
     )
@@ -222,14 +227,27 @@ def apply_catalogue_changes(products: DataFrame, changes: DataFrame, users: Data
         F.lit(None).cast("int").alias("stock"), F.lit(True).alias("is_active"),
     )
     base = products.select(*PRODUCT_COLUMNS).unionByName(inserted)
-    new_products = base.join(last_write, "product_id", "left").join(last_flag, "product_id", "left").select(
+    return base.join(last_write, "product_id", "left").join(last_flag, "product_id", "left").select(
         "product_id",
         F.coalesce("w.name", "name").alias("name"),
         F.coalesce("w.price", "price").alias("price"),
         F.coalesce("w.stock", "stock").alias("stock"),
         F.coalesce("f", "is_active").alias("is_active"),
     )
-    return new_products, outcomes
+
+
+def apply_catalogue_changes(products: DataFrame, changes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply create, update and delete commands as if one at a time by ``seq``.
+
+    Returns ``(new_products, outcomes)``; outcomes have ``seq, kind, status,
+    reason, product_id``. Rules: a non-owner is ``forbidden``; create and
+    update need valid fields (``invalid``); update and delete of an unknown
+    id are ``not_found``. Create upserts by trimmed lower-cased name (lowest
+    id among several, active or not); update overwrites name (untrimmed),
+    price and stock; delete deactivates.
+    """
+    resolved = resolve_changes(products, changes, users).checkpoint()
+    return changed_products(products, resolved), change_outcomes(resolved)
 
 
 def upsert_products(products: DataFrame, changes: DataFrame, users: DataFrame) -> DataFrame:

@@ -64,6 +64,14 @@ def decode_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def line_entries(decoded: DataFrame) -> DataFrame:
+    """``seq, pos, product_id, quantity`` of each line, before it meets the catalogue."""
+    exploded = decoded.filter(F.col("lines").isNotNull()).select("seq", F.posexplode("lines").alias("pos", "__e"))
+    pid = field_text(F.col("__e"), "id")
+    qty = field_quantity(F.col("__e"))
+    return exploded.select("seq", F.col("pos").cast("int").alias("pos"), pid.alias("product_id"), qty.alias("quantity"))
+
+
 def request_lines(decoded: DataFrame, products: DataFrame, require_active: bool = False) -> DataFrame:
     """One row per line of each well-formed request, with its error if any.
 
@@ -72,17 +80,16 @@ def request_lines(decoded: DataFrame, products: DataFrame, require_active: bool
     least 1) before ``not_found`` (unknown id; with ``require_active`` also an
     inactive one).
     """
-    cat = products if not require_active else products.filter("is_active")
-    cat = bounded_broadcast(cat.select(
+    return priced_lines(line_entries(decoded), products if not require_active else products.filter("is_active"))
+
+
+def priced_lines(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """Line entries with the name, price and stock of their product, or their error; see :func:`request_lines`."""
+    cat = bounded_broadcast(products.select(
         F.col("product_id").alias("__pid"), F.col("name").alias("__name"), F.col("price").alias("__price"),
         F.col("stock").alias("__stock"),
     ))
-    exploded = decoded.filter(F.col("lines").isNotNull()).select("seq", F.posexplode("lines").alias("pos", "__e"))
-    pid = field_text(F.col("__e"), "id")
-    qty = field_quantity(F.col("__e"))
-    l = exploded.select(
-        "seq", F.col("pos").cast("int").alias("pos"), pid.alias("product_id"), qty.alias("quantity"),
-    ).join(cat, F.col("product_id") == F.col("__pid"), "left")
+    l = entries.join(cat, F.col("product_id") == F.col("__pid"), "left")
     error = (
         F.when(F.coalesce(F.length("product_id"), F.lit(0)) == 0, "invalid_quantity")
         .when(F.col("quantity").isNull(), "invalid_quantity")
@@ -144,8 +151,13 @@ def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame
     bad = lines.filter(F.col("error").isNotNull()).select("seq").distinct()
     good = lines.join(bad, "seq", "left_anti")
     demand = good.groupBy("seq", "product_id").agg(F.sum("quantity").alias("q"), F.first("stock").alias("stock"))
-    demand = demand.withColumn("state", F.lit("U")).checkpoint()
+    demand = demand.checkpoint()
     requests = demand.select("seq").distinct()
+    # Products with enough stock for everyone never decide anything; only requests for the others need rounds.
+    contested = demand.groupBy("product_id").agg(F.sum("q").alias("wanted"), F.first("stock").alias("s")).filter("wanted > s")
+    demand = demand.join(bounded_broadcast(contested.select("product_id")), "product_id", "left_semi")
+    demand = demand.select("seq", "product_id", "q", "stock", F.lit("U").alias("state")).checkpoint()
+    undisputed = requests.join(demand, "seq", "left_anti")
     width = block_width(demand, "seq")
     settled = []
     rounds = 0
@@ -160,7 +172,7 @@ def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame
         settled.append(early.checkpoint())
         demand = _decide_round(demand, width).checkpoint()
     accepted = demand.filter(F.col("state") == "A").select("seq").distinct()
-    for early in settled:
+    for early in [undisputed, *settled]:
         accepted = accepted.unionByName(early)
     accepted = accepted.distinct().withColumn("accepted", F.lit(True))
     return requests.join(accepted, "seq", "left").select("seq", F.coalesce("accepted", F.lit(False)).alias("accepted"))
@@ -225,8 +237,24 @@ def place_orders(
     ``products`` with the closing stock and ``units`` sold per product.
     """
     decoded = decode_requests(requests, users).checkpoint()
-    eligible = decoded.filter((F.col("actor") != "owner") & F.col("lines").isNotNull())
-    lines = request_lines(eligible, products, require_active).checkpoint()
+    lines = request_lines(with_lines(decoded), products, require_active).checkpoint()
+    result = settle_requests(decoded, lines)
+    units = result["order_items"].groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    closing = products.join(units, "product_id", "left").select(
+        "product_id", "name", "price",
+        F.greatest(F.col("stock") - F.coalesce("units_sold", F.lit(0)), F.lit(0)).cast("int").alias("stock"),
+        "is_active",
+    )
+    return {**result, "products": closing, "units": units}
+
+
+def with_lines(decoded: DataFrame) -> DataFrame:
+    """The decoded requests that may buy something: lines, and not from an owner."""
+    return decoded.filter((F.col("actor") != "owner") & F.col("lines").isNotNull())
+
+
+def settle_requests(decoded: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """``outcomes``, ``orders`` and ``order_items`` of decoded requests with priced lines."""
     decisions = allocate_stock(lines)
     outcomes = checkout_outcomes(decoded, lines, decisions).checkpoint()
     accepted = outcomes.filter(F.col("status") == "accepted")
@@ -238,13 +266,7 @@ def place_orders(
         order_id_for(F.col("seq")).alias("order_id"),
         "pos", "product_id", "name", F.col("price").alias("price_at_purchase"), F.col("quantity").cast("int").alias("quantity"),
     )
-    units = items.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
-    closing = products.join(units, "product_id", "left").select(
-        "product_id", "name", "price",
-        F.greatest(F.col("stock") - F.coalesce("units_sold", F.lit(0)), F.lit(0)).cast("int").alias("stock"),
-        "is_active",
-    )
-    return {"outcomes": outcomes, "orders": orders, "order_items": items, "products": closing, "units": units}
+    return {"outcomes": outcomes, "orders": orders, "order_items": items}
 
 
 def decrement_stock(products: DataFrame, units: DataFrame) -> DataFrame:

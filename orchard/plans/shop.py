@@ -31,6 +31,7 @@ from orchard.operators import (
     notices,
     orders,
     sales,
+    shop_log,
 )
 from orchard.session import checkpoint_root, output_folder
 from orchard.sources.tables import Tables
@@ -387,6 +388,16 @@ def checkout_orders(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes")
 
 
+def shop_log_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Apply owner commands and checkout requests as one history; write orders, lines and the closing catalogue."""
+    t = _t(spark, base)
+    result = shop_log.replay_shop_log(t.products, t.catalogue_changes, t.checkout_requests, t.users)
+    out = output_folder(spark, "shop_log_replay")
+    for name, rows in result.items():
+        write_snapshot(rows, f"{out}/{name}")
+    return spark.read.parquet(f"{out}/outcomes")
+
+
 def decrement_stock(spark: SparkSession, base: str) -> DataFrame:
     """Closing stock per product after the accepted checkout requests."""
     t = _t(spark, base)
