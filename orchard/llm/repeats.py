@@ -231,7 +231,7 @@ def without_repeats(docs: DataFrame, length: int = 100, with_text: bool = False)
         each = rows.select("doc", "text")
     else:
         marked = rows.withColumn("mark", F.xxhash64("text"))
-        numbers = number_rows(marked.select("doc_id", "mark").distinct(), [F.col("doc_id"), F.col("mark")], "doc", bin_by=F.coalesce("doc_id", F.lit(-(1 << 62))))
+        numbers = number_rows(marked.select("doc_id", "mark").distinct(), [F.col("doc_id"), F.col("mark")], "doc")
         numbers = numbers.withColumnsRenamed({"doc_id": "id", "mark": "m"})
         rows = marked.join(numbers, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("m"))).select("doc_id", "text", "doc").checkpoint()
         each = rows.select("doc", "text").dropDuplicates(["doc"])
