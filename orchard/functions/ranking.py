@@ -2,64 +2,47 @@
 
 ``row_number().over(Window.orderBy(...))`` sorts the whole table in a single
 partition, and ``Window.partitionBy(key)`` puts a hot key's rows into one
-task. :func:`number_rows` instead cuts the order into bins by value:
-
-1. approximate quantiles of a numeric ``bin_by`` value (non-decreasing along
-   the order) give bin boundaries, computed once and fixed in the plan;
-2. rows are numbered within ``(key, bin)`` by an ordinary window, which is
-   balanced because a hot key is spread over many bins;
-3. row counts per ``(key, bin)`` - a small table - give each bin's offset.
-
-Bins are defined by values, not by partition ids, so recomputing any part of
-the plan gives the same numbers.
+task. :func:`number_rows` instead range-partitions the table on the complete
+order, so that rows with one timestamp or one key still spread over tasks:
+
+1. every partition holds one stretch of the order, sorted, and is saved;
+2. a row's place in the whole table is its place in the partition plus the
+   rows of earlier partitions, of which only the counts are gathered;
+3. a key's rows are one stretch too, so a place within the key is the
+   distance from its first row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_BIN = 500_000
-
+from orchard.session import checkpoint_root
 
-def _boundaries(df: DataFrame, bin_by: Column, bins: int) -> list[float]:
-    probs = [i / bins for i in range(1, bins)]
-    qs = df.select(bin_by.cast("double").alias("__b")).approxQuantile("__b", probs, 1.0 / (4 * bins))
-    return sorted(set(q for q in qs if q is not None))
+#: Spark numbers the rows of partition ``p`` from ``p << 33``.
+PARTITION_BITS = 33
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column],
-    out: str,
-    keys: Sequence[str] = (),
-    bin_by: Column | None = None,
-    rows_per_bin: int = ROWS_PER_BIN,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column | str], out: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = 1-based row number within ``keys`` by ``order``.
 
-    ``order`` must be total within a key (end it with a unique column).
-    ``bin_by`` is a numeric expression that never decreases along ``order``
-    (e.g. ``-unix_micros(created_at)`` for newest first); without it the rows
-    are numbered by one window per key, which suits small inputs.
+    ``order`` must be total within a key (end it with a unique column). Rows
+    without a key are left out. The rows are checkpointed, which fixes them and their numbers.
     """
-    keys = list(keys)
-    cols = df.columns
-    if bin_by is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
-    bins = max(8, -(-df.count() // rows_per_bin))  # grows with the table, so that a task's share doesn't
-    bounds = _boundaries(df, bin_by, bins)
-    v = bin_by.cast("double")
-    b = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda x: x <= v)) if bounds else F.lit(0)
-    tagged = df.withColumn("__bin", b)
-    within = Window.partitionBy(*keys, "__bin").orderBy(*order)
-    tagged = tagged.withColumn("__in", F.row_number().over(within))
-    counts = tagged.groupBy(*keys, "__bin").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "__bin", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    return tagged.join(offsets, [*keys, "__bin"]).select(
-        *cols, (F.col("__off") + F.col("__in")).cast("bigint").alias(out)
-    )
+    spark, cols, keys = df.sparkSession, df.columns, list(keys)
+    checkpoint_root(spark)
+    whole = [*keys, *order]
+    rows = df.repartitionByRange(*whole).sortWithinPartitions(*whole).checkpoint().withColumn("__at", F.monotonically_increasing_id())
+    rows = rows.withColumn("__part", F.shiftright("__at", PARTITION_BITS).cast("int"))
+    before, offsets = 0, []
+    for part, n in sorted(map(tuple, rows.groupBy("__part").count().collect())):  # one row per partition
+        offsets.append((part, before - (part << PARTITION_BITS)))
+        before += n
+    offsets = spark.createDataFrame(offsets, "__part int, __shift long")
+    placed = rows.join(F.broadcast(offsets), "__part").withColumn("__at", F.col("__at") + F.col("__shift") + 1)
+    if not keys:
+        return placed.select(*cols, F.col("__at").alias(out))
+    first = placed.groupBy(*keys).agg(F.min("__at").alias("__first"))
+    return placed.join(first, keys).select(*cols, (F.col("__at") - F.col("__first") + 1).alias(out))

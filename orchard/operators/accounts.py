@@ -28,7 +28,7 @@ def register_customers(users: DataFrame, session_events: DataFrame) -> tuple[Dat
     s = s.withColumn("status", status)
     accepted = s.filter(F.col("status") == "accepted").select("seq", "username")
     top = users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("__top"))
-    numbered = number_rows(accepted, [F.col("seq").asc()], "__n", bin_by=F.col("seq")).crossJoin(top).select(
+    numbered = number_rows(accepted, ["seq"], "__n").crossJoin(top).select(
         "seq", "username", (F.col("__top") + F.col("__n")).alias("user_id")
     )
     outcomes = s.join(numbered.select("seq", "user_id"), "seq", "left").select("seq", "username", "status", "user_id")

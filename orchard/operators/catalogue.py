@@ -20,24 +20,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.functions.ranking import number_rows
 from orchard.functions.text import INT_MAX, decimal_text, is_blank, money, strip_ws, whole_number
 from orchard.sources.tables import MONEY
 
 PRODUCT_COLUMNS = ["product_id", "name", "price", "stock", "is_active"]
 
 
-def by_name_rank() -> Column:
-    """Rank by name as binary string (code-point order, white space counts), ties by id, from 1."""
-    return F.row_number().over(Window.orderBy(F.col("name").cast("binary"), "product_id"))
+def ranked_by_name(products: DataFrame) -> DataFrame:
+    """Add ``rank``: by name as binary string (code-point order, white space counts), ties by id, from 1."""
+    return number_rows(products, [F.col("name").cast("binary"), "product_id"], "rank")
 
 
 def active_catalogue(products: DataFrame) -> DataFrame:
-    """Active products, sold-out ones included, with their ``rank`` in name order.
-
-    The global rank is one sorted pass over the active catalogue, which is
-    bounded in size.
-    """
-    return products.filter("is_active").select("product_id", "name", "price", "stock", by_name_rank().cast("bigint").alias("rank"))
+    """Active products, sold-out ones included, with their ``rank`` in name order."""
+    return ranked_by_name(products.filter("is_active").select("product_id", "name", "price", "stock"))
 
 
 def out_of_stock(products: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orchard.functions.joins import bounded_broadcast
 from orchard.functions.text import money
 from orchard.functions.timefmt import SHOP_TZ, local_date, utc_day_bounds
+from orchard.operators.catalogue import out_of_stock, ranked_by_name
 from orchard.sources.tables import MONEY
 
 
@@ -70,9 +71,7 @@ def daily_product_sales(shop_orders: DataFrame, order_items: DataFrame, as_of: s
         F.sum("quantity").cast("bigint").alias("quantity_sold"),
         money(F.sum(F.col("price_at_purchase") * F.col("quantity"))).alias("sales"),
     )
-    # One day's product rows: bounded by the catalogue and its renames.
-    rank = F.row_number().over(Window.orderBy(F.col("name").cast("binary"), "product_id"))
-    return agg.withColumn("rank", rank.cast("bigint"))
+    return ranked_by_name(agg)
 
 
 def product_sales_history(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -176,8 +175,6 @@ def dashboard_report(
     ``quantity`` of the ``out_of_stock_count`` row). Kept long so that no
     part is gathered into one row as the catalogue grows.
     """
-    from orchard.operators.catalogue import out_of_stock
-
     cols = ["section", "day", "label", "product_id", "name", "orders", "quantity", "amount", "rank"]
 
     def shape(df: DataFrame, section: str, **exprs) -> DataFrame:
