@@ -48,3 +48,16 @@ def test_overlapping_domains_reach_weights_at_the_edge_of_what_can_be_met(spark)
     rate = document_rate(rows, [0.6, 0.2, 0.2])
     sums = rows.agg(*(F.sum(F.col("n_tokens") * F.col("posteriors")[k] * rate) for k in range(3))).first()
     assert [s / sum(sums) for s in sums] == pytest.approx([0.6, 0.2, 0.2], abs=0.001)
+
+
+def test_topics_clashing_columns_and_missing_labels(spark):
+    pick = random.Random(6)
+    topics = {"sea": "ship sail wave harbour tide".split(), "farm": "barn field cow plough seed".split()}
+    made = [(i, " ".join(pick.choice(topics[t] + ["the", "and", "old"]) for _ in range(30)), t) for i, t in enumerate(["sea", "farm", "farm"] * 60)]
+    docs = spark.createDataFrame([(*m, 1, 2, 3, 4) for m in made], "doc_id long, text string, topic string, features int, probability int, words int, document int")
+    labelled = docs.filter("doc_id < 60").select("text", F.col("topic").alias("domain"))
+    got = mixed_documents(docs, labelled, {"sea": 1, "farm": 1})
+    assert got.filter("posteriors[topic] < 0.8 or features != 1 or probability != 2 or words != 3 or document != 4").isEmpty()
+    assert got.count() == 180
+    alone = mixed_documents(docs, labelled.limit(0), {"sea": 1})
+    assert [tuple(r) for r in alone.select("rate", "copies", F.size("posteriors")).distinct().collect()] == [(1.0, 1, 0)]
