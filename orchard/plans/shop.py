@@ -467,12 +467,14 @@ def parse_assistant_actions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assistant_turn_batch(spark: SparkSession, base: str) -> DataFrame:
-    """What every assistant answer leads to: replies (returned), carts and checkout requests, all written."""
+    """What every assistant answer leads to: replies (returned), carts, checkout requests and their orders, all written."""
     t = _t(spark, base)
-    replies, lines, requests = assistant_turns.apply_assistant_actions(_lines(t), t.assistant_calls, t.products)
+    replies, lines, placed = assistant_turns.apply_assistant_actions(_lines(t), t.assistant_calls, t.products, t.users)
     out = output_folder(spark, "assistant_turn_batch")
     write_snapshot(lines, f"{out}/cart_lines")
-    write_snapshot(requests, f"{out}/checkout_requests.parquet")
+    write_snapshot(placed["requests"], f"{out}/checkout_requests.parquet")
+    for name in ("orders", "order_items", "products"):
+        write_snapshot(placed[name], f"{out}/{name}")
     write_snapshot(replies, f"{out}/replies")
     return spark.read.parquet(f"{out}/replies")
 
