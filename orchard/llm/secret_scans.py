@@ -3,7 +3,8 @@
 Three patterns find assigned credentials, cloud access keys and long hexadecimal strings. Values that stand in another
 credential context (`password is ...`, `login: name / ...`, `scheme://user:...@host`) count only if they look chosen
 as a secret: a dynamic program splits the value into the cheapest sequence of common words, dates, repeats, keyboard
-walks and brute-force spans, and the product of their guesses must reach a threshold.
+walks and brute-force spans, and the product of their guesses must reach a threshold. The common words are those of the
+documents themselves, by how often they come, so `the secret is patience` gives away nothing.
 """
 
 from __future__ import annotations
@@ -46,10 +47,20 @@ LEET = str.maketrans("@4301!$57", "aaeoiisst")
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 #: Neighbours on a keyboard row or in the alphabet, in either direction.
+#: Words of the documents that are known at most, and how many letters they have; the dictionary goes to every task.
+MOST_WORDS, WORD_LETTERS = 200_000, (3, 20)
 WALKS = {row[i : i + 2][::step] for row in KEYBOARD_ROWS for i in range(len(row) - 1) for step in (1, -1)}
 
 
-def guesses_log10(value: str) -> float:
+def word_ranks(docs: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
+    """The `most` frequent words of all texts in lower case with their ranks; those inside frequent passwords keep their own."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    words = words.filter(F.length("word").between(*WORD_LETTERS)).groupBy("word").count()
+    ranked = words.orderBy(F.desc("count"), "word").limit(most).collect()
+    return {row["word"]: rank for rank, row in enumerate(ranked, 1)} | RANKS
+
+
+def guesses_log10(value: str, ranks: dict[str, int] = RANKS) -> float:
     """The common logarithm of the guesses that the cheapest segmentation of a value takes.
 
     A segment is a common word (its place in the list, times two for each change of case or letter), a date (one of
@@ -65,7 +76,6 @@ def guesses_log10(value: str) -> float:
     def offer(start: int, end: int, cost: float) -> None:
         best[end] = min(best[end], best[start] + cost + (joint if start else 0))
 
-    longest = max(map(len, COMMON_WORDS))
     # Where the walk from each place ends, and the repeats of the unit there; from the back, each takes one comparison.
     walks, repeats = [*range(1, n + 1)], {unit: [i + unit for i in range(n)] for unit in (1, 2, 3, 4)}
     for i in reversed(range(n - 1)):
@@ -76,9 +86,9 @@ def guesses_log10(value: str) -> float:
                 ends[i] = ends[i + unit]
     for i in range(n):
         best[i + 1] = min(best[i + 1], best[i] + 1)  # brute force goes on letter by letter
-        for j in range(i + 3, min(n, i + longest) + 1):
+        for j in range(i + 3, min(n, i + WORD_LETTERS[1]) + 1):
             for text, extra in ((plain, 0), (undone, 1)):
-                if rank := RANKS.get(text[i:j]):
+                if rank := ranks.get(text[i:j]):
                     offer(i, j, math.log10(rank + 1) + joint * (extra + (value[i:j] != plain[i:j])))
         if m := DATE.match(value, i):
             for end in {m.end(), i + 4} if value[i : i + 2] in ("19", "20") else {m.end()}:
@@ -91,7 +101,7 @@ def guesses_log10(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str, least_guesses_log10: float = 8.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, least_guesses_log10: float = 8.0, ranks: dict[str, int] = RANKS) -> list[tuple[int, int, str]]:
     """All (start, end, kind) of a text by start, then kind: assign, access, hex, guess. Ends are exclusive.
 
     A value that goes on after the match of a pattern is judged as a whole; its guess span then overlaps the match.
@@ -107,7 +117,7 @@ def find_secrets(text: str, least_guesses_log10: float = 8.0) -> list[tuple[int,
         values += [(m.start(1), m[1]) for m in ADDRESSES.finditer(text) if m[2]]
         for start, value in values:
             end = start + len(value)
-            if len(value) >= 6 and not any(a <= start and end <= b for a, b in known) and guesses_log10(value) >= least_guesses_log10:
+            if len(value) >= 6 and not any(a <= start and end <= b for a, b in known) and guesses_log10(value, ranks) >= least_guesses_log10:
                 found.append((start, len(PATTERNS), end, "guess"))
                 known.append((start, end))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
@@ -120,13 +130,14 @@ def secret_spans(docs: DataFrame, least_guesses_log10: float = 8.0) -> DataFrame
     Repeated rows are scanned each on their own, other columns are ignored, an empty table gives an empty result.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    ranks = word_ranks(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                spans = [[{"kind": k, "start": a, "end": b} for a, b, k in find_secrets(t or "", least_guesses_log10)] for t in part.column("text").to_pylist()]
+                spans = [[{"kind": k, "start": a, "end": b} for a, b, k in find_secrets(t or "", least_guesses_log10, ranks)] for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, of)], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, spans array<struct<kind: string, start: long, end: long>>")
@@ -147,14 +158,14 @@ def secret_digests(found: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", least_guesses_log10: float = 8.0) -> DataFrame:
     """`docs` with every found span of `text` replaced by `mask`, overlapping spans by one. All rows and columns stay."""
-    types = docs.schema
+    types, ranks = docs.schema, word_ranks(docs)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [t and _masked(t, find_secrets(t, least_guesses_log10), mask) for t in part.column(at).to_pylist()]
+                texts = [t and _masked(t, find_secrets(t, least_guesses_log10, ranks), mask) for t in part.column(at).to_pylist()]
                 yield part.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
     return docs.mapInArrow(clean, types)
