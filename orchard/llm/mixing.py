@@ -41,7 +41,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, fit_rows: int = 20_0
     if len(domains) < 2:
         return docs.withColumns({"n_tokens": n_tokens, "posteriors": F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>")}), domains
     stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 14),
         Normalizer(inputCol="counts", outputCol="features"),
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(maxIter=25, regParam=1e-4, family="multinomial"),

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.session import checkpoint_root
+
 PATTERNS = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII), 2, 8),
     "access": (re.compile(r"AKIA[A-Z0-9]{12,}"), 0, 16),
@@ -48,16 +50,27 @@ RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 #: Neighbours on a keyboard row or in the alphabet, in either direction.
 #: Words of the documents that are known at most, and how many letters they have; the dictionary goes to every task.
-MOST_WORDS, WORD_LETTERS = 200_000, (3, 20)
+MOST_WORDS, WORD_LETTERS = 50_000, (3, 20)
 WALKS = {row[i : i + 2][::step] for row in KEYBOARD_ROWS for i in range(len(row) - 1) for step in (1, -1)}
 
 
 def word_ranks(docs: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
-    """The `most` frequent words of all texts in lower case with their ranks; those inside frequent passwords keep their own."""
+    """The frequent words of all texts in lower case with their ranks; those inside frequent passwords keep their own.
+
+    Words go by how often they come, in steps of a few percent. As many whole steps are taken as `most` words allow.
+    """
+    checkpoint_root(docs.sparkSession)
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     words = words.filter(F.length("word").between(*WORD_LETTERS)).groupBy("word").count()
-    ranked = words.orderBy(F.desc("count"), "word").limit(most).collect()
-    return {row["word"]: rank for rank, row in enumerate(ranked, 1)} | RANKS
+    words = words.select("word", F.floor(F.log("count") * 16).alias("step")).checkpoint()
+    least, n = None, 0
+    for step, size in sorted(map(tuple, words.groupBy("step").count().collect()), reverse=True):  # some hundred steps at most
+        n += size
+        if n > most:
+            break
+        least = step
+    frequent = [] if least is None else sorted((-r["step"], r["word"]) for r in words.filter(F.col("step") >= least).collect())
+    return {word: rank for rank, (_, word) in enumerate(frequent, 1)} | RANKS
 
 
 def guesses_log10(value: str, ranks: dict[str, int] = RANKS) -> float:
