@@ -382,4 +382,48 @@ WITH {_CARTS.strip()}
 SELECT l.product_id, sum(l.quantity)::BIGINT AS quantity_in_carts
 FROM lines l JOIN users u ON u.user_id = l.user_id AND u.role = 'customer'
 GROUP BY l.product_id HAVING sum(l.quantity) <> 0""",
+    "bought_together": """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_items),
+n AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM order_items)
+         / (any_value(na.orders)::DOUBLE * any_value(nb.orders)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY 1, 2""",
+    "customer_retention": """
+WITH placed AS (
+  SELECT o.order_id, o.user_id, date_trunc('month', timezone('Asia/Singapore', o.created_at))::DATE AS month
+  FROM shop_orders o JOIN users u ON u.user_id = o.user_id AND u.role = 'customer'
+),
+won AS (SELECT user_id, min(month) AS cohort FROM placed GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM won GROUP BY 1),
+months AS (
+  SELECT cohort, cohort_size, unnest(generate_series(cohort, (SELECT max(month) FROM placed), INTERVAL 1 MONTH))::DATE AS month
+  FROM sizes
+),
+sales AS (SELECT order_id, sum(price_at_purchase * quantity) AS s FROM order_items GROUP BY 1)
+SELECT m.cohort, m.month, m.cohort_size, count(DISTINCT p.user_id) AS customers, count(p.order_id) AS orders,
+       coalesce(sum(s.s), 0)::DECIMAL(18,2) AS total_sales
+FROM months m LEFT JOIN (placed p JOIN won w ON w.user_id = p.user_id) ON w.cohort = m.cohort AND p.month = m.month
+LEFT JOIN sales s ON s.order_id = p.order_id
+GROUP BY 1, 2, 3""",
+    "suggested_replies": r"""
+WITH q AS (
+  SELECT message_id, created_at, status, reply,
+         list_distinct(list_transform(regexp_extract_all(question, '[\p{L}\p{M}\p{Nd}]+'), lambda x: lower(x))) AS words
+  FROM messages
+),
+pairs AS (
+  SELECT p.message_id, a.message_id AS source_id, a.reply, a.created_at,
+         len(list_intersect(p.words, a.words)) AS shared, len(p.words) + len(a.words) AS both_sizes
+  FROM q p JOIN q a ON p.status = 'pending' AND a.status = 'answered'
+  WHERE a.reply IS NOT NULL AND regexp_matches(a.reply, '[^\s\x{0B}\x{85}\p{Z}]')
+),
+best AS (
+  SELECT *, shared::DOUBLE / (both_sizes - shared) AS similarity FROM pairs WHERE shared > 0 AND 3 * shared >= both_sizes
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY similarity DESC, created_at DESC, source_id) = 1
+)
+SELECT q.message_id, b.source_id, b.reply, b.similarity FROM q LEFT JOIN best b USING (message_id) WHERE q.status = 'pending'""",
 }

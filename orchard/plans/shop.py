@@ -22,6 +22,7 @@ from orchard.operators import (
     accounts,
     assistant,
     assistant_turns,
+    buying_habits,
     cart_changes,
     cart_replay,
     carts,
@@ -30,9 +31,12 @@ from orchard.operators import (
     messages,
     notices,
     orders,
+    reorders,
     sales,
     shop_log,
 )
+from orchard.operators import catalogue_history as history
+from orchard.operators.suggested_replies import suggest_replies
 from orchard.session import checkpoint_root, output_folder
 from orchard.sources.tables import Tables
 from orchard.sources.writers import write_json_lines, write_snapshot
@@ -124,6 +128,13 @@ def catalogue_upkeep(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes")
 
 
+def catalogue_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each product with its period of validity; written as a table."""
+    t = _t(spark, base)
+    out = output_folder(spark, "catalogue_history")
+    return spark.read.parquet(write_snapshot(history.catalogue_history(t.products, t.catalogue_changes, t.users), f"{out}/versions"))
+
+
 # --- sales -----------------------------------------------------------------
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -186,6 +197,18 @@ def owner_dashboard_report(spark: SparkSession, base: str, as_of: str = REPORT_D
     return sales.dashboard_report(t.shop_orders, t.order_items, t.products, as_of)
 
 
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that customers buy in one order, and how much more often than chance."""
+    return buying_habits.bought_together(_t(spark, base).order_items)
+
+
+@in_utc
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers won in each month order again in later months, and what they spend."""
+    t = _t(spark, base)
+    return buying_habits.customer_retention(t.shop_orders, t.order_items, t.users)
+
+
 # --- orders ----------------------------------------------------------------
 
 def nest_order_items(spark: SparkSession, base: str) -> DataFrame:
@@ -405,6 +428,19 @@ def decrement_stock(spark: SparkSession, base: str) -> DataFrame:
     return checkout.decrement_stock(t.products, result["units"])
 
 
+@in_utc
+def reorder_checkout(spark: SparkSession, base: str, as_of: str = REPORT_DAY) -> DataFrame:
+    """Place each customer's latest order again; write orders, lines, notices, closing stock and emptied carts."""
+    t = _t(spark, base)
+    result = reorders.repeat_latest_orders(t.shop_orders, t.order_items, t.products, t.users, as_of)
+    out = output_folder(spark, "reorder_checkout")
+    for name, rows in result.items():
+        write_snapshot(rows, f"{out}/{name}")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    write_snapshot(cart_changes.clear_carts(_lines(t), outcomes.filter("status = 'accepted'")), f"{out}/cart_lines")
+    return outcomes
+
+
 # --- messages and accounts ------------------------------------------------------
 
 @in_utc
@@ -431,6 +467,11 @@ def message_board_update(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes")
 
 
+def suggested_replies(spark: SparkSession, base: str) -> DataFrame:
+    """For each pending question, the reply given to the most similar question already answered."""
+    return suggest_replies(_t(spark, base).messages)
+
+
 def account_signups(spark: SparkSession, base: str) -> DataFrame:
     """Register customers from the sign-up log; write the new user table; return per-request outcomes."""
     t = _t(spark, base)
