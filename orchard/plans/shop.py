@@ -38,6 +38,7 @@ from orchard.operators import (
 from orchard.operators import catalogue_history as history
 from orchard.operators.suggested_replies import suggest_replies
 from orchard.session import checkpoint_root, output_folder
+from orchard.sources.order_book import append_orders
 from orchard.sources.tables import Tables
 from orchard.sources.writers import write_json_lines, write_snapshot
 
@@ -394,14 +395,17 @@ def clear_carts(spark: SparkSession, base: str) -> DataFrame:
 
 # --- checkout ----------------------------------------------------------------
 
-def checkout_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Decide every checkout request; write orders, lines, closing stock and emptied carts."""
+@in_utc
+def checkout_orders(spark: SparkSession, base: str, book: str | None = None) -> DataFrame:
+    """Decide every checkout request; write closing stock and emptied carts, and add the accepted orders to a book.
+
+    ``book`` is a folder of :mod:`orchard.sources.order_book`; without one, the run starts its own.
+    """
     t = _t(spark, base)
     result = checkout.place_orders(t.checkout_requests, t.products, t.users)
     out = output_folder(spark, "checkout_orders")
     write_snapshot(result["outcomes"], f"{out}/outcomes")
-    write_snapshot(result["orders"], f"{out}/orders")
-    write_snapshot(result["order_items"], f"{out}/order_items")
+    append_orders(book or f"{out}/order_book", result["orders"], result["order_items"])
     write_snapshot(result["products"], f"{out}/products")
     customers = t.users.filter(F.col("role") == "customer").select("user_id")
     done = spark.read.parquet(f"{out}/outcomes").filter(F.col("status") == "accepted").select("user_id").join(
@@ -547,12 +551,19 @@ def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 @in_utc
-def daily_sales_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Run the daily sales stream over the order log until it is caught up; return the running totals."""
+def daily_sales_stream(spark: SparkSession, base: str, lateness: str | None = None) -> DataFrame:
+    """Run the daily sales stream over the order log until it is caught up; return the running totals.
+
+    With ``lateness`` (an interval like ``2 days``), days close that long after their end and later orders are set aside.
+    """
     from orchard.streaming import live
 
     t = _t(spark, base)
     out, ckpt = _stream_folders(spark, "daily_sales_stream")
+    if lateness:
+        orders_stream = live.read_log_stream(spark, base, "shop_orders")
+        live.start_closing_sales(orders_stream, t.order_items, out, ckpt, lateness).awaitTermination()
+        return live.final_closing_sales(spark, out)
     live.start_daily_sales(live.read_log_stream(spark, base, "shop_orders"), t.order_items, out, ckpt).awaitTermination()
     return live.final_daily_sales(spark, out)
 

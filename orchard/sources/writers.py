@@ -7,17 +7,12 @@ Folders are never reused, so a rerun or a retried task cannot mix two runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet to the new folder ``path`` and return the path."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

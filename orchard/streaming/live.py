@@ -8,6 +8,8 @@ the written batches back as the current result.
 
 * :func:`start_daily_sales` - running orders, revenue and units per UTC day.
   No watermark, so late orders of any age are added to their own day.
+* :func:`start_closing_sales` - the same without state, for streams that run
+  for years: days close, and orders that come later are set aside.
 * :func:`start_cart_interest` - per-customer last valid cart (state per
   account), emitted as signed per-product changes and summed per product.
 * :func:`start_checkout` - checkout decided per micro-batch with the stock
@@ -58,21 +60,16 @@ def _batch_writer(out: str):
 
 # --- daily sales -------------------------------------------------------------
 
-def start_daily_sales(
-    orders_stream: DataFrame, order_items: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Running count, revenue and units per UTC day of the order stream.
-
-    Lines are a fixed table; their sums per order are saved before the stream
-    starts, so that no micro-batch reads the lines again. Orders without lines
-    count with zero revenue and units.
-    """
+def _order_sums(order_items: DataFrame) -> DataFrame:
     checkpoint_root(order_items.sparkSession)
-    per_order = order_items.groupBy("order_id").agg(
+    return order_items.groupBy("order_id").agg(
         F.sum(F.col("price_at_purchase") * F.col("quantity")).alias("__s"), F.sum("quantity").alias("__u")
     ).checkpoint()
-    daily = (
-        orders_stream.select("order_id", F.to_date("created_at").alias("day"))
+
+
+def _per_day(orders: DataFrame, per_order: DataFrame) -> DataFrame:
+    return (
+        orders.select("order_id", F.to_date("created_at").alias("day"))
         .join(per_order, "order_id", "left")
         .groupBy("day")
         .agg(
@@ -81,6 +78,18 @@ def start_daily_sales(
             F.coalesce(F.sum("__u"), F.lit(0)).cast("bigint").alias("units"),
         )
     )
+
+
+def start_daily_sales(
+    orders_stream: DataFrame, order_items: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running count, revenue and units per UTC day of the order stream.
+
+    Lines are a fixed table; their sums per order are saved before the stream
+    starts, so that no micro-batch reads the lines again. Orders without lines
+    count with zero revenue and units.
+    """
+    daily = _per_day(orders_stream, _order_sums(order_items))
     return (
         daily.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(out))
@@ -98,6 +107,47 @@ def final_daily_sales(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def start_closing_sales(
+    orders_stream: DataFrame, order_items: DataFrame, out: str, checkpoint: str, lateness: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Daily sales of a stream whose days close ``lateness`` (an interval like ``2 days``) after their end.
+
+    A day is closed once an earlier micro-batch held an order that much newer; its late orders are written to
+    ``out/late`` instead of being counted. Each micro-batch writes what it adds to each day, so nothing is kept between
+    batches but the time of the newest order.
+    """
+    per_order = _order_sums(order_items)
+    spark = order_items.sparkSession
+    nothing_yet = spark.range(1).select(F.lit(None).cast("timestamp").alias("newest"))
+    nothing_yet.write.mode("overwrite").parquet(f"{out}/newest/batch_id=-1")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.parquet(f"{out}/newest").filter(F.col("batch_id") < batch_id).agg(F.max("newest").alias("newest"))
+        closes = F.to_date("created_at").cast("timestamp") + F.expr(f"interval 1 day + interval {lateness}")
+        dated = batch.crossJoin(F.broadcast(before)).withColumn("late", F.coalesce(closes <= F.col("newest"), F.lit(False)))
+        written = {
+            "late": dated.filter("late").select(batch.columns),
+            "days": _per_day(dated.filter("not late"), per_order),
+            "newest": batch.agg(F.max("created_at").alias("newest")),
+        }
+        for name, rows in written.items():
+            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+
+    return (
+        orders_stream.writeStream.foreachBatch(run)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or CATCH_UP))
+        .start()
+    )
+
+
+def final_closing_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The sums per day over all micro-batches of :func:`start_closing_sales`."""
+    return spark.read.parquet(f"{out}/days").groupBy("day").agg(
+        F.sum("total_orders").alias("total_orders"), F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"), F.sum("units").alias("units")
+    )
+
+
 # --- cart interest -----------------------------------------------------------
 
 # The state function runs in Python workers; ship it by value so workers need not import this package.
@@ -183,12 +233,14 @@ def final_cart_interest(spark: SparkSession, out: str) -> DataFrame:
 # --- checkout ------------------------------------------------------------------
 
 def start_checkout(
-    requests_stream: DataFrame, products: DataFrame, users: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    requests_stream: DataFrame, products: DataFrame, users: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+    repeats_within: str | None = None,
 ) -> StreamingQuery:
     """Decide checkout requests per micro-batch, carrying stock from batch to batch.
 
     Repeated requests are dropped by seq in the stream (their state lives in
-    the checkpoint). Batch ``n`` starts from the stock written by the latest
+    the checkpoint). Where a request is known to be repeated only within some
+    time, like ``1 day``, ``repeats_within`` lets older ones be forgotten. Batch ``n`` starts from the stock written by the latest
     earlier batch (the given ``products`` before the first), and writes its
     outcomes, orders, lines and closing stock under ``batch_id=n``.
     """
@@ -203,9 +255,12 @@ def start_checkout(
         for name in ("outcomes", "orders", "order_items", "products"):
             result[name].write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
 
+    if repeats_within:
+        once = requests_stream.withWatermark("ts", repeats_within).dropDuplicatesWithinWatermark(["seq"])
+    else:
+        once = requests_stream.dropDuplicates(["seq"])
     return (
-        requests_stream.dropDuplicates(["seq"])
-        .writeStream.foreachBatch(run)
+        once.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or CATCH_UP))
         .start()

@@ -86,3 +86,29 @@ def test_checkout_stream_equals_batch(spark):
     stock_batch = shop.decrement_stock(spark, base).select("product_id", "stock_after")
     stock_stream = live.closing_stock(spark, out).select("product_id", "stock")
     assert normalized_rows(stock_stream.collect()) == normalized_rows(stock_batch.collect())
+
+
+def test_days_close_after_their_lateness(spark, tmp_path):
+    """Made-up orders in four deliveries: an old one that comes while its day is open, and one that comes too late."""
+    deliveries = [["a 01 09:00", "b 01 23:00"], ["c 03 01:00"], ["d 01 10:00", "e 03 05:00", "f 05 02:00"], ["g 01 11:00", "h 05 03:00"]]
+    items = spark.createDataFrame([(o, 2, 3) for o in "abdefgh"], "order_id string, price_at_purchase int, quantity int")
+    items = items.withColumn("price_at_purchase", F.col("price_at_purchase").cast("decimal(18,2)"))
+    base, out, ckpt = str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    for delivery in deliveries:  # every delivery restarts the stream from its checkpoint
+        rows = [(o, f"2025-01-{day} {time}:00") for o, day, time in map(str.split, delivery)]
+        rows = spark.createDataFrame(rows, "order_id string, at string")
+        rows.selectExpr("order_id", "1L as user_id", "to_timestamp(at) as created_at").coalesce(1).write.mode("append").parquet(f"{base}/shop_orders.parquet")
+        live.start_closing_sales(live.read_log_stream(spark, base, "shop_orders"), items, out, ckpt, "2 days").awaitTermination()
+    got = {r["day"].day: (r["total_orders"], int(r["total_sales"]), r["units"]) for r in live.final_closing_sales(spark, out).collect()}
+    assert got == {1: (3, 18, 9), 3: (2, 6, 3), 5: (2, 12, 6)}
+    assert [r["order_id"] for r in spark.read.parquet(f"{out}/late").collect()] == ["g"]
+
+
+def test_checkout_stream_forgets_old_requests(spark):
+    base = data_dir("odd")
+    folder = _split(spark, base, "checkout_requests", 3, tempfile.mkdtemp(prefix="orchard-stream-"))
+    products, users = load_table(spark, base, "products"), load_table(spark, base, "users")
+    log = live.read_log_stream(spark, folder, "checkout_requests", 2)
+    live.start_checkout(log, products, users, folder + "/out", folder + "/ckpt", repeats_within="400 days").awaitTermination()
+    seqs = [r["seq"] for r in live.final_checkout(spark, folder + "/out").collect()]
+    assert sorted(seqs) == sorted(r["seq"] for r in load_table(spark, base, "checkout_requests").select("seq").distinct().collect())
