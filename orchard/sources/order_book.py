@@ -18,6 +18,7 @@ from orchard.functions.joins import bounded_broadcast
 from orchard.sources.tables import SCHEMAS
 
 TABLES = {"orders": SCHEMAS["shop_orders"], "order_items": SCHEMAS["order_items"]}
+ORDERS_A_FILE = 1_000_000  # a day with more orders is written by several tasks
 FOLDERS = [T.StructField("append", T.StringType()), T.StructField("order_date", T.DateType())]
 
 
@@ -43,9 +44,12 @@ def append_orders(book: str, orders: DataFrame, order_items: DataFrame) -> None:
     new = orders.withColumn("order_date", F.to_date("created_at"))
     held = read_book(spark, book, "orders").select("order_id", "order_date")
     new = new.join(held, ["order_id", "order_date"], "left_anti").checkpoint()
+    days = new.groupBy("order_date").agg(F.ceil(F.count(F.lit(1)) / F.lit(ORDERS_A_FILE)).alias("files"))
     lines = order_items.join(new.select("order_id", "order_date"), "order_id")
+    # A given number of tasks, as Spark would otherwise leave the many small files of a short log to a single one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for table, rows in (("orders", new), ("order_items", lines)):
-        # Rebalancing writes few files a day, and several for a day with very many orders.
-        rows = rows.select(*TABLES[table].names, "order_date").hint("rebalance", "order_date")
+        rows = rows.join(bounded_broadcast(days), "order_date").withColumn("file", F.pmod(F.xxhash64("order_id"), "files"))
+        rows = rows.repartition(tasks, "order_date", "file").select(*TABLES[table].names, "order_date")
         rows.write.partitionBy("order_date").parquet(f"{book}/{table}/append={append}")
     spark.range(1).select(F.lit(append).alias("append")).write.mode("append").parquet(f"{book}/appends")
