@@ -63,8 +63,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000,
     checkpoint_root(docs.sparkSession)
     known = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, fit_rows / max(1, known.count()))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = known.filter(draw < int(share * 1_000_000)).dropDuplicates(["doc_id"])
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48))
+    chosen = known.filter(draw < int(share * (1 << 48))).dropDuplicates(["doc_id"])
     text = F.coalesce("text", F.lit(""))
     fit = docs.select("doc_id", text.alias("text")).join(chosen, "doc_id").select("text", "toxic").checkpoint()
     kinds = sorted(r[0] for r in fit.select("toxic").distinct().collect())
@@ -75,12 +75,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000,
     names = list(measures(text, stems))
     dense = VectorAssembler(inputCols=names, outputCol="features")
     measured = dense.transform(fit.withColumns(measures(F.col("text"), stems))).select("toxic", "features", (F.pmod(F.xxhash64("text"), F.lit(4)) == 1).alias("held")).checkpoint()
-    model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, stepSize=0.3, seed=1, checkpointInterval=-1).fit(measured.filter("not held"))
+    kinds_in = {r["held"]: r["kinds"] for r in measured.groupBy("held").agg(F.count_distinct("toxic").alias("kinds")).collect()}
+    # Too few rows to set some aside: both fits take all of them.
+    part = lambda held: measured.filter(F.col("held") == held) if kinds_in.get(held) == 2 else measured
+    model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, stepSize=0.3, seed=1, checkpointInterval=-1).fit(part(False))
     raw = vector_to_array("probability")[1].alias("raw")
-    held = model.transform(measured.filter("held")).select("toxic", raw)
-    if held.select("toxic").distinct().count() < 2:  # too few rows to set some aside
-        held = model.transform(measured).select("toxic", raw)
-    calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="level").fit(held)
+    calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="level").fit(model.transform(part(True)).select("toxic", raw))
 
     rows = docs.select("doc_id", text.alias("text")).withColumns(measures(F.col("text"), stems)).drop("text")
     scored = calibrated.transform(model.transform(dense.transform(rows)).select("doc_id", raw))
