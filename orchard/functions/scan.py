@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCKS = 4096
@@ -114,3 +114,28 @@ def latest_before(
     prev = blocks.select("__k", "__b", F.max("__bm").over(prior).alias("__prev"))
     found = same.join(prev, ["__k", "__b"]).select("__id", F.greatest("__same", "__prev").alias(out))
     return left.join(found, left[left_id] == found["__id"], "left").drop("__id")
+
+
+def lowest_covering(points: DataFrame, spans: DataFrame, key: str, at: str, value: str, out: str) -> DataFrame:
+    """Per row of ``points``: the least ``value`` among ``spans`` of the same ``key`` with ``start <= at < end``.
+
+    ``points`` has unique, non-negative whole numbers in ``at``; a null ``end`` is open. Each span is laid out in
+    pieces whose length is a power of two and which start at a multiple of it, two per length at most. A point lies in
+    one possible piece per length, so it is found by equality, and a key with many spans and points doesn't compare
+    them all: equal pieces are reduced to their least value first. Returns ``key, at, out``, null where nothing covers.
+    """
+    top = int(points.agg(F.max(at)).first()[0] or 0).bit_length()
+    sizes = F.sequence(F.lit(0), F.lit(top))
+    whole = lambda v, size: F.call_function("shiftright", v, size)
+    start, end = F.greatest(F.col("start"), F.lit(0)).cast("bigint"), F.least(F.coalesce("end", F.lit(1 << top)), F.lit(1 << top)).cast("bigint")
+
+    def pieces(size: Column) -> Column:
+        first, last = whole(start + F.call_function("shiftleft", F.lit(1).cast("bigint"), size) - 1, size), whole(end, size)
+        piece = lambda n, odd: F.when((first < last) & (odd % 2 == 1), F.struct(size.alias("size"), n.alias("n")))
+        return F.array(piece(first, first), piece(last - 1, last))
+
+    laid = spans.select(key, value, F.explode(F.array_compact(F.flatten(F.transform(sizes, pieces)))).alias("piece"))
+    least = laid.groupBy(key, "piece").agg(F.min(value).alias(out))
+    places = F.transform(sizes, lambda size: F.struct(size.alias("size"), whole(F.col(at).cast("bigint"), size).alias("n")))
+    asked = points.select(key, at, F.explode(places).alias("piece"))
+    return asked.join(least, [key, "piece"], "left").groupBy(key, at).agg(F.min(out).alias(out))

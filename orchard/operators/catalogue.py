@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.ranking import number_rows
+from orchard.functions.scan import lowest_covering
 from orchard.functions.text import INT_MAX, decimal_text, is_blank, money, strip_ws, whole_number
 from orchard.sources.tables import MONEY
 
@@ -165,17 +166,10 @@ def resolve_changes(products: DataFrame, changes: DataFrame, users: DataFrame) -
         accepted.filter(F.col("kind") == "update").select("product_id", F.col("seq").alias("from_seq"), "key")
     )
     nxt = Window.partitionBy("product_id").orderBy("from_seq")
-    history = history.withColumn("to_seq", F.lead("from_seq").over(nxt))
-
+    # A command sees the names given before it, up to the next renaming.
+    named = history.select("product_id", "key", (F.col("from_seq") + 1).alias("start"), F.lead("from_seq").over(nxt).alias("end"))
     creates = accepted.filter(F.col("kind") == "create").select("seq", "key")
-    h = history.alias("h")
-    c = creates.alias("c")
-    existing = c.join(
-        h,
-        (F.col("c.key") == F.col("h.key")) & (F.col("h.from_seq") < F.col("c.seq"))
-        & (F.col("h.to_seq").isNull() | (F.col("h.to_seq") > F.col("c.seq"))),
-        "left",
-    ).groupBy(F.col("c.seq").alias("seq"), F.col("c.key").alias("key")).agg(F.min("h.product_id").alias("existing_id"))
+    existing = lowest_covering(creates, named, "key", "seq", "product_id", "existing_id")
     first_insert = existing.filter(F.col("existing_id").isNull()).groupBy("key").agg(F.min("seq").alias("insert_seq"))
     matched = existing.join(first_insert, "key", "left").select(
         "seq",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
+from decimal import Decimal
 
 import duckdb
 import pytest
 
+from orchard.operators.cart_changes import remove_from_carts
 from orchard.plans import shop
 from tests.conftest import data_dir, normalized_rows
 
@@ -157,3 +160,24 @@ def test_cart_job_equals_model(spark, folder, job, model):
     want = _rows(model(active, cmds, _start(spark, base)))
     got = getattr(shop, job)(spark, base).collect()
     assert normalized_rows(got) == normalized_rows(want)
+
+
+@pytest.mark.parametrize("n_commands", [300, 4000])
+def test_removals_from_a_cart_of_repeated_lines(spark, n_commands):
+    rng = random.Random(n_commands)
+    price = Decimal("1.50")
+    active = {p: (p, f"fruit {p}", price, 9, True) for p in ("p1", "p2")}
+    carts = {1: [["p1" if rng.random() < 0.9 else "p2", "old name", price, rng.randint(1, 9)] for _ in range(1000)], 2: [["p1", "old name", price, 5]]}
+    typed = lambda: rng.choice(["1", "1", "2", "3", "40", "2147483647", "abc", None] if rng.random() < 0.3 else ["1", "2"])
+    cmds = [(seq, rng.choice([1] * 9 + [2, 3]), "remove", rng.choice(["p1"] * 6 + ["p2"]), None, typed(), None) for seq in range(n_commands)]
+    lines = spark.createDataFrame(_rows(carts), "user_id long, pos int, product_id string, name string, price decimal(18,2), quantity int")
+    commands = spark.createDataFrame(cmds, "seq long, user_id long, op string, product_id string, product_name string, quantity string, confirmed boolean")
+    products = spark.createDataFrame(list(active.values()), "product_id string, name string, price decimal(18,2), stock int, is_active boolean")
+    got, notes = remove_from_carts(lines, commands, products)
+    missed, left = [], carts
+    for c in cmds:
+        if not any(l[0] == c[3] for l in left.get(c[1], [])):
+            missed.append((c[0], c[1], "not_in_cart"))
+        left = remove_model(active, [c], left)
+    assert normalized_rows(got.collect()) == normalized_rows(_rows(left))
+    assert normalized_rows(notes.collect()) == normalized_rows(missed)
