@@ -13,13 +13,12 @@ it is computed in rounds over all requests at once:
    stock`` (more acceptances can only lower what is left) and accepted when
    every product has ``hi + q <= stock`` (nothing still open can get in its
    way).
-4. Repeat with the decided requests fixed. The earliest undecided request
-   always has ``lo == hi`` and is settled, so the loop ends; in practice a
-   few rounds settle everything.
+4. Repeat with what is still open and the stock that is left. The earliest
+   undecided request always has ``lo == hi`` and is settled, so the loop ends.
 
-Running totals per product use the blocked scan of
-:mod:`orchard.functions.scan`, so a best-selling product is spread over many
-tasks; each round is checkpointed to cut the plan's lineage. The reason of a
+While many requests are open, running totals per product use the blocked scan
+of :mod:`orchard.functions.scan`, so a best-selling product is spread over many
+tasks; checkpoints between rounds cut the plan's lineage. The reason of a
 rejection is its first failing line, found from the final ``lo`` and a
 running total inside the request.
 """
@@ -31,10 +30,14 @@ from pyspark.sql import functions as F
 
 from orchard.functions.joins import bounded_broadcast
 from orchard.functions.scan import block_width, running_sum
-from orchard.functions.text import money
+from orchard.functions.text import money, once
 from orchard.sources.cartjson import field_quantity, field_text, json_array, parse_json_value
 from orchard.sources.tables import MONEY
 
+#: With at most so many open rows, a product's rows are totalled by one task, and several rounds run between checkpoints.
+FEW_ROWS = 500_000
+ROUNDS_A_PASS = 4
+
 OUTCOME_COLUMNS = ["seq", "user_id", "status", "reason", "failed_pos", "total_amount"]
 
 
@@ -49,18 +52,20 @@ def decode_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """
     roles = users.select(F.col("user_id").alias("__uid"), F.col("role").alias("__role"))
     r = requests.join(roles, requests["user_id"] == F.col("__uid"), "left")
-    body = parse_json_value(F.col("body"))
-    items = F.try_variant_get(body, "$.items", "variant")
-    chosen = F.when(items.isNotNull() & ~F.is_variant_null(items), items).otherwise(
-        F.try_variant_get(body, "$.cart", "variant")
-    )
-    arr = json_array(chosen)
+
+    def ordered(body: Column) -> Column:
+        items = F.try_variant_get(body, "$.items", "variant")
+        chosen = F.when(items.isNotNull() & ~F.is_variant_null(items), items).otherwise(
+            F.try_variant_get(body, "$.cart", "variant")
+        )
+        return once(json_array(chosen), lambda lines: F.when(F.size(lines) > 0, lines))
+
     actor = F.when(F.col("__role") == "owner", "owner").when(F.col("__role") == "customer", "customer").otherwise("guest")
     return r.select(
         "seq", "ts",
         F.when(actor == "guest", F.lit(None).cast("bigint")).otherwise(F.col("user_id")).alias("user_id"),
         actor.alias("actor"),
-        F.when(F.size(arr) > 0, arr).alias("lines"),
+        once(parse_json_value(F.col("body")), ordered).alias("lines"),
     )
 
 
@@ -101,40 +106,40 @@ def priced_lines(entries: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _decide_round(demand: DataFrame, width: int) -> DataFrame:
-    """One allocation round over ``seq, product_id, q, stock, state`` (A accepted, B folded base, U undecided).
+def _decide(demand: DataFrame, before: DataFrame) -> DataFrame:
+    """One allocation round over ``seq, product_id, q, stock, state`` (A accepted, R rejected, U undecided).
 
-    Both running totals (earlier accepted demand, earlier undecided demand)
-    come from one blocked scan per product.
+    ``before`` is ``demand`` with the earlier accepted and undecided demand of each row's product, ``__lo`` and ``__und``.
     """
-    d = demand.withColumn("__qa", F.when(F.col("state").isin("A", "B"), F.col("q")).otherwise(F.lit(0))).withColumn(
-        "__qu", F.when(F.col("state") == "U", F.col("q")).otherwise(F.lit(0))
-    )
-    d = running_sum(d, ["product_id"], "seq", ["__qa", "__qu"], ["__lo", "__und"], width=width, inclusive=False)
-    u = d.filter(F.col("state") == "U")
-    decision = u.groupBy("seq").agg(
-        F.max((F.col("__lo") + F.col("q") > F.col("stock")).cast("int")).alias("__rej"),
-        F.min((F.col("__lo") + F.col("__und") + F.col("q") <= F.col("stock")).cast("int")).alias("__acc"),
-    ).select("seq", F.when(F.col("__rej") == 1, "R").when(F.col("__acc") == 1, "A").alias("__new"))
-    return demand.join(decision, "seq", "left").select(
-        "seq", "product_id", "q", "stock", F.coalesce("__new", "state").alias("state")
-    ).filter(F.col("state") != "R")
-
-
-def _collapse_settled(demand: DataFrame, first_open: int) -> tuple[DataFrame, DataFrame]:
-    """Fold accepted demand before the earliest open request into one base row per product.
-
-    Returns ``(demand, settled)``: the smaller demand table, and the seqs of
-    the requests that were folded (all accepted). Base rows have state ``B``
-    and a seq just below the earliest open request, so later rounds still
-    count their units in ``lo``.
+    request = Window.partitionBy("seq")
+    rejected = F.max(F.col("__lo") + F.col("q") > F.col("stock")).over(request)
+    accepted = F.min(F.col("__lo") + F.col("__und") + F.col("q") <= F.col("stock")).over(request)
+    decided = F.when(F.col("state") != "U", F.col("state")).when(rejected, "R").when(accepted, "A").otherwise("U")
+    return before.withColumn("state", decided).select(demand.columns)
+
+
+def _allocation_pass(demand: DataFrame, width: int, small: bool) -> DataFrame:
+    """The next round, or the next ``ROUNDS_A_PASS`` where few rows are open and a product's rows fit one task."""
+    units = {"__qa": F.when(F.col("state") == "A", F.col("q")).otherwise(0), "__qu": F.when(F.col("state") == "U", F.col("q")).otherwise(0)}
+    if not small:
+        return _decide(demand, running_sum(demand.withColumns(units), ["product_id"], "seq", list(units), ["__lo", "__und"], width=width, inclusive=False))
+    earlier = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    for _ in range(ROUNDS_A_PASS):
+        sums = [F.coalesce(F.sum(q).over(earlier), F.lit(0)).alias(name) for name, q in zip(("__lo", "__und"), units.values())]
+        demand = _decide(demand, demand.select("*", *sums))
+    return demand
+
+
+def _still_open(demand: DataFrame) -> DataFrame:
+    """Undecided demand for products that can't serve all of it, with the stock that accepted requests leave.
+
+    A request is accepted only if it fits behind everything open before it, so its units can be taken off the stock for
+    earlier requests too.
     """
-    early = demand.filter((F.col("seq") < first_open) & (F.col("state") == "A"))
-    base = demand.filter(F.col("seq") < first_open).groupBy("product_id").agg(
-        F.sum("q").alias("q"), F.first("stock").alias("stock")
-    ).select(F.lit(first_open - 1).cast("bigint").alias("seq"), "product_id", "q", "stock", F.lit("B").alias("state"))
-    rest = demand.filter(F.col("seq") >= first_open)
-    return rest.unionByName(base), early.select("seq").distinct()
+    units = lambda state: F.coalesce(F.sum(F.when(F.col("state") == state, F.col("q"))), F.lit(0))
+    left = demand.groupBy("product_id").agg((F.first("stock") - units("A")).alias("stock"), units("U").alias("wanted"))
+    scarce = left.filter("wanted > stock").select("product_id", "stock")
+    return demand.filter("state = 'U'").drop("stock").join(scarce, "product_id").select(demand.columns)
 
 
 def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -143,39 +148,33 @@ def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame
     ``lines`` has ``seq, pos, product_id, quantity, error, stock``; requests
     with any line error are left out here. Returns ``seq, accepted`` for every
     request without line errors. Each round settles at least the earliest
-    open request, so the loop ends; accepted requests before the earliest
-    open one are folded into per-product base rows, so rounds shrink as
-    they go. ``max_rounds`` only guards against a runaway loop; raising is
-    preferred to guessing.
+    open request, so the loop ends. Settled requests and products with enough
+    for everyone who is still waiting leave the table after each pass, so
+    passes shrink as they go; a request that is never rejected is accepted.
+    ``max_rounds`` only guards against a runaway loop; raising is preferred
+    to guessing.
     """
     bad = lines.filter(F.col("error").isNotNull()).select("seq").distinct()
     good = lines.join(bad, "seq", "left_anti")
-    demand = good.groupBy("seq", "product_id").agg(F.sum("quantity").alias("q"), F.first("stock").alias("stock"))
-    demand = demand.checkpoint()
+    demand = good.groupBy("seq", "product_id").agg(F.sum("quantity").alias("q"), F.first("stock").cast("bigint").alias("stock"))
+    demand = demand.withColumn("state", F.lit("U")).checkpoint()
     requests = demand.select("seq").distinct()
-    # Products with enough stock for everyone never decide anything; only requests for the others need rounds.
-    contested = demand.groupBy("product_id").agg(F.sum("q").alias("wanted"), F.first("stock").alias("s")).filter("wanted > s")
-    demand = demand.join(bounded_broadcast(contested.select("product_id")), "product_id", "left_semi")
-    demand = demand.select("seq", "product_id", "q", "stock", F.lit("U").alias("state")).checkpoint()
-    undisputed = requests.join(demand, "seq", "left_anti")
     width = block_width(demand, "seq")
-    settled = []
+    refused = requests.limit(0)
     rounds = 0
     while True:
-        first_open = demand.filter(F.col("state") == "U").agg(F.min("seq")).first()[0]
-        if first_open is None:
+        demand = _still_open(demand).checkpoint()
+        waiting = demand.count()
+        if not waiting:
             break
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
-        demand, early = _collapse_settled(demand, first_open)
-        settled.append(early.checkpoint())
-        demand = _decide_round(demand, width).checkpoint()
-    accepted = demand.filter(F.col("state") == "A").select("seq").distinct()
-    for early in [undisputed, *settled]:
-        accepted = accepted.unionByName(early)
-    accepted = accepted.distinct().withColumn("accepted", F.lit(True))
-    return requests.join(accepted, "seq", "left").select("seq", F.coalesce("accepted", F.lit(False)).alias("accepted"))
+        small = waiting <= FEW_ROWS
+        rounds += ROUNDS_A_PASS if small else 1
+        demand = _allocation_pass(demand, width, small).checkpoint()
+        refused = refused.unionByName(demand.filter("state = 'R'").select("seq"))
+    refused = refused.distinct().withColumn("accepted", F.lit(False))
+    return requests.join(refused, "seq", "left").select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted"))
 
 
 def checkout_outcomes(decoded: DataFrame, lines: DataFrame, decisions: DataFrame, width: int | None = None) -> DataFrame:
