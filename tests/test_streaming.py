@@ -112,3 +112,23 @@ def test_checkout_stream_forgets_old_requests(spark):
     live.start_checkout(log, products, users, folder + "/out", folder + "/ckpt", repeats_within="400 days").awaitTermination()
     seqs = [r["seq"] for r in live.final_checkout(spark, folder + "/out").collect()]
     assert sorted(seqs) == sorted(r["seq"] for r in load_table(spark, base, "checkout_requests").select("seq").distinct().collect())
+
+
+def test_account_state_takes_one_row_per_sync():
+    """Made-up syncs of one account: the newest counts, an older one that comes later is ignored."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+
+    def changes(*syncs):
+        rows = live.pd.DataFrame(syncs, columns=["seq", "user_id", "lines"])
+        return {p: d for frame in live._cart_deltas((1,), iter([rows]), state) for p, d in zip(frame["product_id"], frame["delta"])}
+
+    assert changes((1, 1, '[["a","9"]]'), (3, 1, '[["a","2"],["b","1"],["a","1"]]'), (3, 1, '[["a","2"],["b","1"],["a","1"]]')) == {"a": 3, "b": 1}
+    assert changes((2, 1, '[["c","5"]]')) == {}
+    assert changes((4, 1, '[["b","1"]]')) == {"a": -3}
+    assert changes((5, 1, "[]")) == {"b": -1}
