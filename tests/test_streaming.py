@@ -114,6 +114,20 @@ def test_checkout_stream_forgets_old_requests(spark):
     assert sorted(seqs) == sorted(r["seq"] for r in load_table(spark, base, "checkout_requests").select("seq").distinct().collect())
 
 
+def test_checkout_batches_are_planned_adaptively(spark, monkeypatch, tmp_path):
+    """A stream's own session has adaptive planning off, which leaves each small step of a batch with every partition."""
+    base, seen, place = data_dir("sf0.001"), [], live.checkout.place_orders
+
+    def noted(batch, *rest):
+        seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return place(batch, *rest)
+
+    monkeypatch.setattr(live.checkout, "place_orders", noted)
+    products, users = load_table(spark, base, "products"), load_table(spark, base, "users")
+    live.start_checkout(live.read_log_stream(spark, base, "checkout_requests"), products, users, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    assert seen and set(seen) == {"true"}
+
+
 def test_account_state_takes_one_row_per_sync():
     """Made-up syncs of one account: the newest counts, an older one that comes later is ignored."""
     class State:
