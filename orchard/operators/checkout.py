@@ -16,6 +16,11 @@ it is computed in rounds over all requests at once:
 4. Repeat with what is still open and the stock that is left. The earliest
    undecided request always has ``lo == hi`` and is settled, so the loop ends.
 
+Once a product has run out, every later request for it fails at sight. A long
+log is therefore settled in stretches, each with the stock that the one before
+leaves: late requests don't wait through the rounds of early ones, and the work
+grows with the log, not with the log times its rounds.
+
 While many requests are open, running totals per product use the blocked scan
 of :mod:`orchard.functions.scan`, so a best-selling product is spread over many
 tasks; checkpoints between rounds cut the plan's lineage. The reason of a
@@ -37,6 +42,8 @@ from orchard.sources.tables import MONEY
 #: With at most so many open rows, a product's rows are totalled by one task, and several rounds run between checkpoints.
 FEW_ROWS = 500_000
 ROUNDS_A_PASS = 4
+#: The first stretch of a longer log has one to two times so many rows; each later one has as many as all before it.
+FIRST_STRETCH = 250_000
 
 OUTCOME_COLUMNS = ["seq", "user_id", "status", "reason", "failed_pos", "total_amount"]
 
@@ -142,39 +149,68 @@ def _still_open(demand: DataFrame) -> DataFrame:
     return demand.filter("state = 'U'").drop("stock").join(scarce, "product_id").select(demand.columns)
 
 
-def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Decide well-formed requests all-or-nothing in seq order.
+def _stretches(demand: DataFrame) -> list[DataFrame]:
+    """``demand`` cut by ``seq`` where 1/2, 1/4, 1/8 ... of its rows come before."""
+    shares = [0.5**i for i in range(12, 0, -1)]
+    rows, places = demand.agg(F.count(F.lit(1)), F.percentile_approx("seq", shares)).first()
+    cuts = sorted({place for place, share in zip(places or [], shares) if rows * share >= FIRST_STRETCH})
+    if not cuts:
+        return [demand]
+    stretch = sum((F.when(F.col("seq") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return [demand.filter(stretch == i) for i in range(len(cuts) + 1)]
 
-    ``lines`` has ``seq, pos, product_id, quantity, error, stock``; requests
-    with any line error are left out here. Returns ``seq, accepted`` for every
-    request without line errors. Each round settles at least the earliest
-    open request, so the loop ends. Settled requests and products with enough
-    for everyone who is still waiting leave the table after each pass, so
-    passes shrink as they go; a request that is never rejected is accepted.
-    ``max_rounds`` only guards against a runaway loop; raising is preferred
-    to guessing.
-    """
-    bad = lines.filter(F.col("error").isNotNull()).select("seq").distinct()
-    good = lines.join(bad, "seq", "left_anti")
-    demand = good.groupBy("seq", "product_id").agg(F.sum("quantity").alias("q"), F.first("stock").cast("bigint").alias("stock"))
-    demand = demand.withColumn("state", F.lit("U")).checkpoint()
-    requests = demand.select("seq").distinct()
-    width = block_width(demand, "seq")
-    refused = requests.limit(0)
-    rounds = 0
+
+def _refused(demand: DataFrame, max_rounds: int | None) -> DataFrame:
+    """The ``seq`` of each request that the stock doesn't reach; see :func:`allocate_stock`."""
+    refused = demand.select("seq").limit(0)
+    width, rounds = None, 0
     while True:
         demand = _still_open(demand).checkpoint()
         waiting = demand.count()
         if not waiting:
-            break
+            return refused.distinct()
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
         small = waiting <= FEW_ROWS
+        if not small and width is None:
+            width = block_width(demand, "seq")
         rounds += ROUNDS_A_PASS if small else 1
         demand = _allocation_pass(demand, width, small).checkpoint()
         refused = refused.unionByName(demand.filter("state = 'R'").select("seq"))
-    refused = refused.distinct().withColumn("accepted", F.lit(False))
-    return requests.join(refused, "seq", "left").select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted"))
+
+
+def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Decide well-formed requests all-or-nothing in seq order.
+
+    ``lines`` has ``seq, pos, product_id, quantity, error, stock``; requests
+    with any line error are left out here. Returns ``seq, accepted`` for every
+    request without line errors. Requests that want more of a product than
+    earlier stretches of the log have left are refused before the rounds of
+    their stretch. Each round settles at least the earliest open request, so
+    the loop ends. Settled requests and products with enough for everyone who
+    is still waiting leave the table after each pass, so passes shrink as they
+    go; a request that is never rejected is accepted. ``max_rounds`` only
+    guards each stretch against a runaway loop; raising is preferred to
+    guessing.
+    """
+    bad = lines.filter(F.col("error").isNotNull()).select("seq").distinct()
+    good = lines.join(bad, "seq", "left_anti")
+    demand = good.groupBy("seq", "product_id").agg(F.sum("quantity").alias("q"), F.first("stock").cast("bigint").alias("stock"))
+    demand = demand.withColumn("state", F.lit("U")).checkpoint()
+    served = demand.select("seq", "product_id", "q").limit(0)
+    for i, stretch in enumerate(_stretches(demand)):
+        if i:
+            sold = bounded_broadcast(served.groupBy("product_id").agg(F.sum("q").alias("sold")).checkpoint())
+            stretch = stretch.join(sold, "product_id", "left").withColumn("stock", F.col("stock") - F.coalesce("sold", F.lit(0)))
+        hopeless = stretch.filter("q > stock").select("seq").distinct()
+        stretch = stretch.select(demand.columns).join(hopeless, "seq", "left_anti").select(demand.columns).checkpoint()
+        fits = stretch.join(_refused(stretch, max_rounds), "seq", "left_anti")
+        served = served.unionByName(fits.select(served.columns).checkpoint())
+    accepted = served.select("seq").distinct().withColumn("accepted", F.lit(True))
+    requests = demand.select("seq").distinct()
+    return requests.join(accepted, requests["seq"].eqNullSafe(accepted["seq"]), "left").select(
+        requests["seq"], F.coalesce("accepted", F.lit(False)).alias("accepted")
+    ).checkpoint()
 
 
 def checkout_outcomes(decoded: DataFrame, lines: DataFrame, decisions: DataFrame, width: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from orchard.operators import checkout
@@ -29,3 +31,31 @@ def test_chain_takes_fewer_checkpoints_than_rounds(spark, monkeypatch):
     decided = checkout.allocate_stock(spark.createDataFrame(_chain(n), LINES))
     assert decided.filter("accepted").count() == n // 2
     assert 0 < len(calls) < n
+
+
+@pytest.mark.parametrize("first_stretch", [checkout.FIRST_STRETCH, 1, 100])
+def test_long_log_equals_one_at_a_time(spark, monkeypatch, first_stretch):
+    """Made-up requests for far more than there is, settled in one stretch or in many."""
+    monkeypatch.setattr(checkout, "FIRST_STRETCH", first_stretch)
+    draw = random.Random(5)
+    stock = {f"p{i}": draw.randrange(40) for i in range(12)}
+    wants = {seq: {p: draw.randint(1, 4) for p in draw.sample(sorted(stock), draw.randint(1, 3))} for seq in range(0, 3000, 10)}
+    rows = [(seq, pos, p, q, None, stock[p]) for seq, want in wants.items() for pos, (p, q) in enumerate(want.items())]
+    left, expected = dict(stock), {}
+    for seq, want in wants.items():
+        expected[seq] = all(q <= left[p] for p, q in want.items())
+        if expected[seq]:
+            left.update({p: left[p] - q for p, q in want.items()})
+    decided = checkout.allocate_stock(spark.createDataFrame(rows, LINES))
+    assert {r["seq"]: r["accepted"] for r in decided.collect()} == expected
+
+
+def test_late_requests_skip_the_rounds_of_early_ones(spark, monkeypatch):
+    """Once stock has run out, later requests fail at sight: the rounds see fewer rows than the log has."""
+    monkeypatch.setattr(checkout, "FIRST_STRETCH", 50)
+    seen, one_pass = [], checkout._allocation_pass
+    monkeypatch.setattr(checkout, "_allocation_pass", lambda demand, *a: seen.append(demand.count()) or one_pass(demand, *a))
+    rows = [(i, p, f"p{(i + p) % 20:02}", 1 + i % 3, None, 9) for i in range(1600) for p in (0, 1)]
+    decided = checkout.allocate_stock(spark.createDataFrame(rows, LINES))
+    assert 0 < decided.filter("accepted").count() < 180
+    assert 0 < sum(seen) < len(rows) / 2
