@@ -8,6 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from orchard.operators import checkout
 from orchard.operators.shop_log import replay_shop_log
 from orchard.plans import shop
 from tests.conftest import data_dir
@@ -137,3 +138,25 @@ def test_restock_price_and_new_product(spark):
     want = model(products, dict(users), changes, requests)
     assert [want[0][1, i][0] for i in range(1, 6)] == [None, "insufficient_stock", None, None, None]
     check(result["outcomes"], result["order_items"], result["products"], want)
+
+
+def test_long_history_with_restocks(spark, monkeypatch):
+    """Made-up requests for far more than each delivery brings: settled in stretches, and late ones skip the early rounds."""
+    monkeypatch.setattr(checkout, "FIRST_STRETCH", 40)
+    seen, one_pass = [], checkout._allocation_pass
+    monkeypatch.setattr(checkout, "_allocation_pass", lambda demand, *a: seen.append(demand.count()) or one_pass(demand, *a))
+    at = lambda second: dt.datetime(2025, 5, 1, 12) + dt.timedelta(seconds=second)
+    products = [(f"p{i}", f"Pear {i}", Decimal("2.00"), 5 + i, True) for i in range(6)]
+    users = [(1, "owner"), (2, "customer")]
+    line = lambda i, k: f'{{"id": "p{(i * k + k) % 6}", "quantity": {1 + i % 3}}}'
+    requests = [(i, at(i), 2, f'{{"items": [{line(i, 1)}, {line(i, 2)}]}}') for i in range(600)]
+    changes = [(i, at(100 * i), 1, "update", f"p{i}", f"Pear {i}", "2.50", "9") for i in range(1, 6)]
+    frames = [
+        spark.createDataFrame(products, "product_id string, name string, price decimal(18,2), stock int, is_active boolean"),
+        spark.createDataFrame(changes, "seq long, ts timestamp, user_id long, kind string, product_id string, name string, price string, stock string"),
+        spark.createDataFrame(requests, "seq long, ts timestamp, user_id long, body string"),
+        spark.createDataFrame(users, "user_id long, role string"),
+    ]
+    result = replay_shop_log(*frames)
+    check(result["outcomes"], result["order_items"], result["products"], model(products, dict(users), changes, requests))
+    assert 0 < sum(seen) < 600  # half of the lines
