@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import json
 import re
@@ -9,7 +10,9 @@ import re
 import duckdb
 import pytest
 
+from orchard.operators import checkout
 from orchard.plans import shop
+from orchard.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 
 _WS = re.compile(r"^\s+|\s+$", re.UNICODE)
@@ -102,3 +105,30 @@ def test_closing_stock_equals_model(spark):
     _, stock = model(base)
     got = {r["product_id"]: r["stock_after"] for r in shop.decrement_stock(spark, base).collect()}
     assert got == stock
+
+
+def test_carts_of_served_customers_are_cleared(spark, monkeypatch, tmp_path):
+    """Made-up shop with more requests than stock: refused customers keep their carts, and late ones skip the early rounds."""
+    monkeypatch.setattr(checkout, "FIRST_STRETCH", 40)
+    seen, one_pass = [], checkout._allocation_pass
+    monkeypatch.setattr(checkout, "_allocation_pass", lambda demand, *a: seen.append(demand.count()) or one_pass(demand, *a))
+    n, now = 600, dt.datetime(2025, 5, 1, 12)
+    stock = {f"p{i}": 5 + i for i in range(6)}
+    wants = [{f"p{i % 6}": 1 + i % 3, f"p{(2 * i + 1) % 6}": 1} for i in range(n)]
+    cart = json.dumps([{"id": "p0", "name": "Fig", "price": 1, "quantity": 1}])
+    tables = {
+        "products": [(p, "Fig", decimal.Decimal("1.00"), units, True) for p, units in stock.items()],
+        "users": [(i, f"user {i}", "customer") for i in range(n)],
+        "checkout_requests": [(i, now, i, json.dumps({"items": [{"id": p, "quantity": q} for p, q in want.items()]})) for i, want in enumerate(wants)],
+        "cart_commands": [(1, now, n - 1, "clear", None, None, None, None)],
+        "session_events": [(i, now, "phone", i, "sync", None, None, cart) for i in range(n)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = set(range(n - 1))
+    for i, want in enumerate(wants):
+        if all(q <= stock[p] for p, q in want.items()):
+            stock.update({p: stock[p] - q for p, q in want.items()})
+            kept.discard(i)
+    assert {r["user_id"] for r in shop.clear_carts(spark, str(tmp_path)).collect()} == kept
+    assert 0 < sum(seen) < n  # half of the lines
