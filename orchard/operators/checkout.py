@@ -25,7 +25,8 @@ While many requests are open, running totals per product use the blocked scan
 of :mod:`orchard.functions.scan`, so a best-selling product is spread over many
 tasks; checkpoints between rounds cut the plan's lineage. The reason of a
 rejection is its first failing line, found from the final ``lo`` and a
-running total inside the request.
+running total inside the request. Lines carry a product's number instead of its
+long id and name, which come back only for what is sold.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ FEW_ROWS = 500_000
 ROUNDS_A_PASS = 4
 #: The first stretch of a longer log has one to two times so many rows; each later one has as many as all before it.
 FIRST_STRETCH = 250_000
+#: Running totals cut the log into so many blocks: enough to spread a best-seller, and few next to a product's rows.
+BLOCKS = 64
 
 OUTCOME_COLUMNS = ["seq", "user_id", "status", "reason", "failed_pos", "total_amount"]
 
@@ -84,33 +87,26 @@ def line_entries(decoded: DataFrame) -> DataFrame:
     return exploded.select("seq", F.col("pos").cast("int").alias("pos"), pid.alias("product_id"), qty.alias("quantity"))
 
 
-def request_lines(decoded: DataFrame, products: DataFrame, require_active: bool = False) -> DataFrame:
-    """One row per line of each well-formed request, with its error if any.
+def numbered_products(products: DataFrame) -> DataFrame:
+    """``products`` with a number for each, ``item``, which stands for the long id while requests are settled."""
+    return products.select("product_id", "name", "price", "stock").withColumn("item", F.monotonically_increasing_id()).checkpoint()
 
-    Columns ``seq, pos, product_id, quantity, error, price, name, stock``;
-    ``error`` is ``invalid_quantity`` (no id, or not a whole number of at
-    least 1) before ``not_found`` (unknown id; with ``require_active`` also an
-    inactive one).
+
+def shelved_entries(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """Line entries with the columns of their product in ``items`` instead of its id, and no quantity where the id is missing."""
+    known = bounded_broadcast(items.withColumnRenamed("product_id", "__pid"))
+    quantity = F.when(F.length("product_id") > 0, F.col("quantity"))
+    return entries.withColumn("quantity", quantity).join(known, F.col("product_id") == F.col("__pid"), "left").drop("product_id", "__pid")
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """``seq, pos, item, quantity, price, stock`` of each line of the well-formed requests, with its ``error`` if any.
+
+    ``error`` is ``invalid_quantity`` (no id, or not a whole number of at least 1) before ``not_found`` (nothing on the
+    shelf has the id).
     """
-    return priced_lines(line_entries(decoded), products if not require_active else products.filter("is_active"))
-
-
-def priced_lines(entries: DataFrame, products: DataFrame) -> DataFrame:
-    """Line entries with the name, price and stock of their product, or their error; see :func:`request_lines`."""
-    cat = bounded_broadcast(products.select(
-        F.col("product_id").alias("__pid"), F.col("name").alias("__name"), F.col("price").alias("__price"),
-        F.col("stock").alias("__stock"),
-    ))
-    l = entries.join(cat, F.col("product_id") == F.col("__pid"), "left")
-    error = (
-        F.when(F.coalesce(F.length("product_id"), F.lit(0)) == 0, "invalid_quantity")
-        .when(F.col("quantity").isNull(), "invalid_quantity")
-        .when(F.col("__pid").isNull(), "not_found")
-    )
-    return l.select(
-        "seq", "pos", "product_id", "quantity", error.alias("error"),
-        F.col("__price").alias("price"), F.col("__name").alias("name"), F.col("__stock").alias("stock"),
-    )
+    error = F.when(F.col("quantity").isNull(), "invalid_quantity").when(F.col("item").isNull(), "not_found")
+    return lines.select("seq", "pos", "item", "quantity", "price", "stock", error.alias("error"))
 
 
 def _decide(demand: DataFrame, before: DataFrame) -> DataFrame:
@@ -173,7 +169,7 @@ def _refused(demand: DataFrame, max_rounds: int | None) -> DataFrame:
             raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
         small = waiting <= FEW_ROWS
         if not small and width is None:
-            width = block_width(demand, "seq")
+            width = block_width(demand, "seq", BLOCKS)
         rounds += ROUNDS_A_PASS if small else 1
         demand = _allocation_pass(demand, width, small).checkpoint()
         refused = refused.unionByName(demand.filter("state = 'R'").select("seq"))
@@ -213,44 +209,48 @@ def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame
     ).checkpoint()
 
 
-def checkout_outcomes(decoded: DataFrame, lines: DataFrame, decisions: DataFrame, width: int | None = None) -> DataFrame:
-    """Status, reason, failing line and total of every decoded request.
+def _short_lines(lines: DataFrame) -> DataFrame:
+    """``seq, pos`` of the refused requests' lines that want more than earlier requests and their own earlier lines leave."""
+    sold = F.when(F.col("accepted"), F.col("quantity")).otherwise(0)
+    rows = lines.filter("error is null").withColumn("block", F.floor(F.col("seq") / F.lit(block_width(lines, "seq", BLOCKS))))
+    blocks = rows.groupBy("item", "block").agg(F.sum(sold).alias("sold"))
+    before = Window.partitionBy("item").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("item", "block", F.coalesce(F.sum("sold").over(before), F.lit(0)).alias("before"))
+    # A refused request has sold nothing itself, so its own lines don't count twice.
+    earlier = Window.partitionBy("item", "block").orderBy("seq", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    own = Window.partitionBy("item", "block", "seq").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("earlier", F.sum(sold).over(earlier)).withColumn("own", F.sum("quantity").over(own))
+    return rows.filter("not accepted").join(blocks, ["item", "block"]).filter("before + earlier + own > stock").select("seq", "pos")
+
+
+def checkout_outcomes(decoded: DataFrame, lines: DataFrame) -> DataFrame:
+    """Status, reason, failing line and total of every decoded request, and its ``ts``; ``lines`` tell what was ``accepted``.
 
     The first failing line of a rejected request is the first line that has
     an error or that asks for more than the stock left by earlier accepted
     requests and the request's own earlier lines.
     """
-    acc = decisions.filter("accepted").select("seq")
-    acc_lines = lines.join(acc, "seq", "left_semi")
-    acc_demand = acc_lines.groupBy("seq", "product_id").agg(F.sum("quantity").alias("__qa"))
-    probe = lines.filter(F.col("stock").isNotNull() & F.col("quantity").isNotNull()).select("seq", "product_id").distinct()
-    pts = probe.join(acc_demand, ["seq", "product_id"], "left").withColumn("__qa", F.coalesce("__qa", F.lit(0)))
-    lo = running_sum(pts, ["product_id"], "seq", "__qa", "__lo", width=width, inclusive=False).select("seq", "product_id", "__lo")
-    within = Window.partitionBy("seq", "product_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    l = lines.join(lo, ["seq", "product_id"], "left").withColumn(
-        "__cum", F.sum(F.coalesce("quantity", F.lit(0))).over(within)
-    )
-    fail = F.coalesce(F.col("error"), F.when(F.col("__lo") + F.col("__cum") > F.col("stock"), "insufficient_stock"))
-    first_fail = l.filter(fail.isNotNull()).groupBy("seq").agg(
-        F.min_by(F.struct("pos", fail.alias("reason")), "pos").alias("__f")
-    )
-    totals = acc_lines.groupBy("seq").agg(money(F.sum(F.col("price") * F.col("quantity"))).alias("__total"))
-    o = decoded.join(first_fail, "seq", "left").join(acc.withColumn("__ok", F.lit(True)), "seq", "left").join(
-        totals, "seq", "left"
+    failing = lines.filter("error is not null").select("seq", "pos", F.col("error").alias("reason")).unionByName(
+        _short_lines(lines).withColumn("reason", F.lit("insufficient_stock"))
     )
+    first_fail = failing.groupBy("seq").agg(F.min("pos").alias("__pos"), F.min_by("reason", "pos").alias("__reason"))
+    totals = lines.filter("accepted").groupBy("seq").agg(money(F.sum(F.col("price") * F.col("quantity"))).alias("__total"), F.lit(True).alias("__ok"))
+    heads = decoded.select("seq", "ts", "user_id", "actor", F.col("lines").isNull().alias("__empty"))
+    o = heads.join(first_fail, "seq", "left").join(totals, "seq", "left")
     reason = (
         F.when(F.col("actor") == "owner", "forbidden")
-        .when(F.col("lines").isNull(), "empty")
+        .when(F.col("__empty"), "empty")
         .when(F.col("__ok"), F.lit(None))
-        .otherwise(F.col("__f.reason"))
+        .otherwise(F.col("__reason"))
     )
     accepted = reason.isNull()
     return o.select(
         "seq", "user_id",
         F.when(accepted, "accepted").otherwise("rejected").alias("status"),
         reason.alias("reason"),
-        F.when(~accepted & (F.col("actor") != "owner") & F.col("lines").isNotNull(), F.col("__f.pos")).cast("int").alias("failed_pos"),
+        F.when(~accepted & (F.col("actor") != "owner") & ~F.col("__empty"), F.col("__pos")).cast("int").alias("failed_pos"),
         F.when(accepted, F.col("__total")).cast(MONEY).alias("total_amount"),
+        "ts",
     )
 
 
@@ -272,9 +272,10 @@ def place_orders(
     ``products`` with the closing stock and ``units`` sold per product.
     """
     decoded = decode_requests(requests, users).checkpoint()
-    lines = request_lines(with_lines(decoded), products, require_active).checkpoint()
-    result = settle_requests(decoded, lines)
-    units = result["order_items"].groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    items = numbered_products(products.filter("is_active") if require_active else products)
+    lines = checked_lines(shelved_entries(line_entries(with_lines(decoded)), items.drop("name"))).checkpoint()
+    result = settle_requests(decoded, lines, items)
+    units = result.pop("sold").join(items, "item").select("product_id", F.col("sold").alias("units_sold"))
     closing = products.join(units, "product_id", "left").select(
         "product_id", "name", "price",
         F.greatest(F.col("stock") - F.coalesce("units_sold", F.lit(0)), F.lit(0)).cast("int").alias("stock"),
@@ -288,20 +289,25 @@ def with_lines(decoded: DataFrame) -> DataFrame:
     return decoded.filter((F.col("actor") != "owner") & F.col("lines").isNotNull())
 
 
-def settle_requests(decoded: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """``outcomes``, ``orders`` and ``order_items`` of decoded requests with priced lines."""
-    decisions = allocate_stock(lines)
-    outcomes = checkout_outcomes(decoded, lines, decisions).checkpoint()
-    accepted = outcomes.filter(F.col("status") == "accepted")
-    orders = accepted.join(decoded.select("seq", "ts"), "seq").select(
+def settle_requests(decoded: DataFrame, lines: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """``outcomes``, ``orders`` and ``order_items`` of decoded requests with checked lines, and the units ``sold`` per ``item``.
+
+    Only numbers travel with the lines; ``items`` has the ``product_id`` and ``name`` of each ``item`` for what is sold.
+    """
+    decisions = allocate_stock(lines.withColumnRenamed("item", "product_id"))
+    lines = lines.join(decisions, "seq", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False))).checkpoint()
+    outcomes = checkout_outcomes(decoded, lines).checkpoint()
+    orders = outcomes.filter(F.col("status") == "accepted").select(
         order_id_for(F.col("seq")).alias("order_id"), "user_id", F.col("ts").alias("created_at"), "seq",
     )
-    items = lines.join(accepted.select("seq"), "seq", "left_semi").select(
+    bought = lines.filter("accepted")
+    order_items = bought.join(bounded_broadcast(items.select("item", "product_id", "name")), "item").select(
         F.concat_ws("-", order_id_for(F.col("seq")), F.col("pos").cast("string")).alias("order_item_id"),
         order_id_for(F.col("seq")).alias("order_id"),
         "pos", "product_id", "name", F.col("price").alias("price_at_purchase"), F.col("quantity").cast("int").alias("quantity"),
     )
-    return {"outcomes": outcomes, "orders": orders, "order_items": items}
+    sold = bought.groupBy("item").agg(F.sum("quantity").alias("sold"))
+    return {"outcomes": outcomes.drop("ts"), "orders": orders, "order_items": order_items, "sold": sold}
 
 
 def decrement_stock(products: DataFrame, units: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.functions.joins import bounded_broadcast
 from orchard.functions.scan import block_width, latest_before
 from orchard.operators.catalogue import change_outcomes, changed_products, product_writes, resolve_changes
-from orchard.operators.checkout import decode_requests, line_entries, priced_lines, settle_requests, with_lines
+from orchard.operators.checkout import BLOCKS, checked_lines, decode_requests, line_entries, settle_requests, shelved_entries, with_lines
 from orchard.sources.tables import MONEY
 
 
@@ -28,9 +29,9 @@ def command_times(log: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.max("at").over(within)).join(F.broadcast(blocks), "block").select("seq", F.greatest("at", "top").alias("at"))
 
 
-def _version(product_id: str, since: str) -> Column:
-    """The name of a product's version: the ``seq`` of the write that began it, if any, and the product's id."""
-    return F.concat(F.coalesce(F.col(since).cast("string"), F.lit("")), F.lit("@"), F.col(product_id))
+def _version() -> Column:
+    """The number of a product's version: the ``seq`` of the write that began it, else one below 0 from the product's ``number``."""
+    return F.coalesce(F.col("since"), -1 - F.col("number")).alias("item")
 
 
 def replay_shop_log(products: DataFrame, changes: DataFrame, requests: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
@@ -44,23 +45,25 @@ def replay_shop_log(products: DataFrame, changes: DataFrame, requests: DataFrame
     writes = product_writes(resolved).join(command_times(changes), "seq").withColumnRenamed("seq", "since").checkpoint()
     columns = ["product_id", "since", "name", "price", "stock"]
     versions = products.withColumn("since", F.lit(None).cast("long")).select(columns).unionByName(writes.select(columns))
-    versions = versions.withColumn("product_id", _version("product_id", "since"))
+    numbers = versions.select("product_id").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    versions = versions.join(numbers, "product_id").select(_version(), "product_id", "name", "price", "stock").checkpoint()
 
     decoded = decode_requests(requests, users).checkpoint()
-    entries = line_entries(with_lines(decoded)).join(command_times(requests.select("seq", "ts").distinct()), "seq")
-    entries = entries.withColumn("line", F.concat_ws("-", "seq", "pos")).checkpoint()
-    entries = latest_before(entries, writes, "product_id", "at", "since", "line", "since", inclusive=True)
-    named = F.when(F.length("product_id") > 0, _version("product_id", "since"))
-    lines = priced_lines(entries.select("seq", "pos", named.alias("product_id"), "quantity"), versions).checkpoint()
-    settled = settle_requests(decoded, lines)
+    entries = shelved_entries(line_entries(with_lines(decoded)), numbers)
+    entries = entries.join(command_times(decoded.select("seq", "ts").distinct()), "seq")
+    entries = entries.withColumn("line", F.monotonically_increasing_id()).checkpoint()
+    begun = writes.join(numbers, "product_id").select("number", "at", "since")
+    entries = latest_before(entries, begun, "number", "at", "since", "line", "since", inclusive=True, width=block_width(entries, "at", BLOCKS))
+    shelf = bounded_broadcast(versions.select("item", "price", "stock"))
+    entries = entries.select("seq", "pos", _version().alias("wanted"), "quantity")
+    lines = checked_lines(entries.join(shelf, F.col("wanted") == F.col("item"), "left")).checkpoint()
+    settled = settle_requests(decoded, lines, versions)
 
-    sold = settled["order_items"].groupBy("product_id").agg(F.sum("quantity").alias("sold")).withColumnRenamed("product_id", "version")
     last = writes.groupBy("product_id").agg(F.max("since").alias("since"))
-    closing = changed_products(products, resolved).join(last, "product_id", "left").withColumn("version", _version("product_id", "since"))
-    closing = closing.join(sold, "version", "left").select(
+    closing = changed_products(products, resolved).join(last, "product_id", "left").join(numbers, "product_id", "left")
+    closing = closing.withColumn("item", _version()).join(settled["sold"], "item", "left").select(
         "product_id", "name", "price", (F.col("stock") - F.coalesce("sold", F.lit(0))).cast("int").alias("stock"), "is_active"
     )
-    items = settled["order_items"].withColumn("product_id", F.regexp_replace("product_id", "^[0-9]*@", ""))
     done = change_outcomes(resolved).select(F.lit("catalogue_changes").alias("source"), "seq", "status", "reason", F.lit(None).cast(MONEY).alias("total_amount"))
     decided = settled["outcomes"].select(F.lit("checkout_requests").alias("source"), "seq", "status", "reason", "total_amount")
-    return {"outcomes": done.unionByName(decided), "orders": settled["orders"], "order_items": items, "products": closing}
+    return {"outcomes": done.unionByName(decided), "orders": settled["orders"], "order_items": settled["order_items"], "products": closing}

@@ -59,3 +59,21 @@ def test_late_requests_skip_the_rounds_of_early_ones(spark, monkeypatch):
     decided = checkout.allocate_stock(spark.createDataFrame(rows, LINES))
     assert 0 < decided.filter("accepted").count() < 180
     assert 0 < sum(seen) < len(rows) / 2
+
+
+def test_only_numbers_travel_with_the_lines(spark, monkeypatch):
+    """Long ids and names stay with the catalogue until something is sold, so that a long log moves little data."""
+    seen, settle = [], checkout.allocate_stock
+    monkeypatch.setattr(checkout, "allocate_stock", lambda lines, *a: seen.append(dict(lines.dtypes)) or settle(lines, *a))
+    products = spark.createDataFrame([("pear-id", "Pear", 3), ("fig-id", "Fig", 1)], "product_id string, name string, stock int")
+    products = products.selectExpr("product_id", "name", "cast(2 as decimal(18,2)) price", "stock", "true is_active")
+    body = lambda *lines: '{"items": [%s]}' % ", ".join('{"id": "%s", "quantity": %d}' % line for line in lines)
+    # Made-up requests: the second one's own lines exceed what the first leaves.
+    bodies = [body(("pear-id", 1)), body(("fig-id", 1), ("pear-id", 1), ("pear-id", 2)), body(("fig-id", 1)), body(("none", 1))]
+    requests = spark.createDataFrame(list(enumerate(bodies)), "seq long, body string").selectExpr("seq", "timestamp '2025-01-01' ts", "null user_id", "body")
+    placed = checkout.place_orders(requests, products, spark.createDataFrame([], "user_id long, username string, role string"))
+    got = {r["seq"]: (r["reason"], r["failed_pos"]) for r in placed["outcomes"].collect()}
+    assert got == {0: (None, None), 1: ("insufficient_stock", 2), 2: (None, None), 3: ("not_found", 0)}
+    assert {(r["product_id"], r["name"], r["quantity"]) for r in placed["order_items"].collect()} == {("pear-id", "Pear", 1), ("fig-id", "Fig", 1)}
+    assert {r["product_id"]: r["stock"] for r in placed["products"].collect()} == {"pear-id": 2, "fig-id": 0}
+    assert [column for column, kind in seen[0].items() if kind == "string"] == ["error"]
