@@ -41,9 +41,9 @@ from orchard.sources.cartjson import field_quantity, field_text, json_array, par
 from orchard.sources.tables import MONEY
 
 #: With at most so many open rows, a product's rows are totalled by one task, and several rounds run between checkpoints.
-FEW_ROWS = 500_000
-ROUNDS_A_PASS = 4
-#: The first stretch of a longer log has one to two times so many rows; each later one has as many as all before it.
+FEW_ROWS = 2_000_000
+ROUNDS_A_PASS = 6
+#: The first stretch of a longer log has one to four times so many rows; each later one has three times as many as all before it.
 FIRST_STRETCH = 250_000
 #: Running totals cut the log into so many blocks: enough to spread a best-seller, and few next to a product's rows.
 BLOCKS = 64
@@ -146,8 +146,8 @@ def _still_open(demand: DataFrame) -> DataFrame:
 
 
 def _stretches(demand: DataFrame) -> list[DataFrame]:
-    """``demand`` cut by ``seq`` where 1/2, 1/4, 1/8 ... of its rows come before."""
-    shares = [0.5**i for i in range(12, 0, -1)]
+    """``demand`` cut by ``seq`` where 1/4, 1/16, 1/64 ... of its rows come before."""
+    shares = [0.25**i for i in range(8, 0, -1)]
     rows, places = demand.agg(F.count(F.lit(1)), F.percentile_approx("seq", shares)).first()
     cuts = sorted({place for place, share in zip(places or [], shares) if rows * share >= FIRST_STRETCH})
     if not cuts:
@@ -160,19 +160,19 @@ def _refused(demand: DataFrame, max_rounds: int | None) -> DataFrame:
     """The ``seq`` of each request that the stock doesn't reach; see :func:`allocate_stock`."""
     refused = demand.select("seq").limit(0)
     width, rounds = None, 0
-    while True:
-        demand = _still_open(demand).checkpoint()
-        waiting = demand.count()
-        if not waiting:
-            return refused.distinct()
+    demand = _still_open(demand).checkpoint()
+    while waiting := demand.filter("state = 'U'").count():
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
         small = waiting <= FEW_ROWS
         if not small and width is None:
             width = block_width(demand, "seq", BLOCKS)
+        # What the pass before has settled leaves the table within the same step.
+        demand = _still_open(demand) if rounds else demand
         rounds += ROUNDS_A_PASS if small else 1
         demand = _allocation_pass(demand, width, small).checkpoint()
         refused = refused.unionByName(demand.filter("state = 'R'").select("seq"))
+    return refused.distinct()
 
 
 def allocate_stock(lines: DataFrame, max_rounds: int | None = None) -> DataFrame:

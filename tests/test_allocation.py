@@ -77,3 +77,16 @@ def test_only_numbers_travel_with_the_lines(spark, monkeypatch):
     assert {(r["product_id"], r["name"], r["quantity"]) for r in placed["order_items"].collect()} == {("pear-id", "Pear", 1), ("fig-id", "Fig", 1)}
     assert {r["product_id"]: r["stock"] for r in placed["products"].collect()} == {"pear-id": 2, "fig-id": 0}
     assert [column for column, kind in seen[0].items() if kind == "string"] == ["error"]
+
+
+def test_one_checkpoint_a_pass(spark, monkeypatch):
+    """A pass drops what the pass before has settled in its own step, so long chains cost fewer steps."""
+    saved, passes, frame, one_pass = [], [], type(spark.range(1)), checkout._allocation_pass
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: saved.append(1) or checkpoint(df, *a, **k))
+    monkeypatch.setattr(checkout, "_allocation_pass", lambda *a: passes.append(1) or one_pass(*a))
+    n = 20
+    decided = checkout.allocate_stock(spark.createDataFrame(_chain(n), LINES))
+    assert {r["seq"]: r["accepted"] for r in decided.collect()} == {i: i % 2 == 0 for i in range(n)}
+    assert len(passes) > 1
+    assert len(saved) <= len(passes) + 5  # the others hold the demand, the stretch, what is open in it, what fits, and the result
